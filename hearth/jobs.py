@@ -1,16 +1,45 @@
 """Ready-to-run jobs over a folder of raw input tables.
 
 Each job takes a SparkSession and the folder holding ``home_values``,
-``fair_market_rents`` and ``income_responses`` (plus the request logs for the
-serving jobs) and returns a DataFrame; nothing is collected to the driver.
+``fair_market_rents`` and ``income_responses`` (plus the request logs
+``zip_lookups`` and ``ranking_requests`` for the serving jobs) and returns a
+DataFrame.  Jobs that persist tables write below ``out_dir`` (by default a fresh
+folder under the session's ``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
 
-from hearth.operators import serving
-from hearth.plans.build import build_from_dir
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hearth.operators import history, learning, quality, reports, requests, serving
+from hearth.operators.cleaning import home_value_rows, income_rows
+from hearth.operators.model import check_key
+from hearth.operators.scoring import with_ratios
+from hearth.options import DEFAULT_OPTIONS, RepairFlags, ScoringOptions
+from hearth.plans import incremental, warehouse
+from hearth.plans.build import Build, Inputs, build_from_dir
+from hearth.schemas import RECORD_COLUMNS, TABLE_ORDER
+from hearth.session import shared_dir
+from hearth.sources import tables as raw
+from hearth.sources.income import parse_income_payloads as parse_payloads
+from hearth.streaming import requests as streams
+
+
+def _out(spark: SparkSession, out_dir: str | None, what: str) -> str:
+    if out_dir:
+        return out_dir.rstrip("/")
+    return f"{shared_dir(spark)}/hearth-{what}-{uuid.uuid4().hex[:12]}"
+
+
+def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return raw.read_table(spark, data_dir, name)
+
+
+# -- cleaning ---------------------------------------------------------------------------
 
 
 def clean_home_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +72,121 @@ def clean_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_dir(spark, data_dir).income_clean
 
 
+# -- audits -------------------------------------------------------------------------------
+
+
+def normalize_county_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw county spelling of both files with its join form."""
+    i = Inputs.from_dir(spark, data_dir)
+    return quality.normalize_county_names(i.home_values, i.fair_market_rents)
+
+
+def repair_rent_fips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw rent-file county code with its repaired code."""
+    return quality.repair_rent_fips(Inputs.from_dir(spark, data_dir).fair_market_rents)
+
+
+def compose_income_fips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (state, county) code pair of the income records with its composed code."""
+    return quality.compose_income_fips(build_from_dir(spark, data_dir).income_records)
+
+
+def split_county_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct income-record name split into county and state."""
+    return quality.split_county_state_names(build_from_dir(spark, data_dir).income_records)
+
+
+def parse_value_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each distinct raw number text parses."""
+    b = build_from_dir(spark, data_dir)
+    return quality.parse_value_text(b.inputs.home_values, b.inputs.fair_market_rents, b.income_records)
+
+
+def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw inputs."""
+    b = build_from_dir(spark, data_dir)
+    return quality.input_quality_report(b.inputs.home_values, b.inputs.fair_market_rents, b.income_records)
+
+
+def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable and blank counts of every month column."""
+    return quality.period_coverage(Inputs.from_dir(spark, data_dir).home_values)
+
+
+def validate_home_values_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_home_values_header(Inputs.from_dir(spark, data_dir).home_values)
+
+
+def validate_rent_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_rent_header(Inputs.from_dir(spark, data_dir).fair_market_rents)
+
+
+def fips_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fips_match_stats(build_from_dir(spark, data_dir).home_rows)
+
+
+def county_match_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.county_match_rate_by_state(build_from_dir(spark, data_dir).home_rows)
+
+
+def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_counties(build_from_dir(spark, data_dir).home_clean)
+
+
+def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return quality.crosswalk_conflicts(b.crosswalk, home_value_rows(b.inputs.home_values, b.options))
+
+
+def rent_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return quality.rent_key_conflicts(
+        b.rents_clean.select("hud_area_name", "fips", "fmr_1br", "fmr_2br", "fmr_3br")
+    )
+
+
+def zip_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.zip_value_conflicts(build_from_dir(spark, data_dir).tables.zip_info)
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    candidates = dict(b.tables.as_dict())
+    candidates["affordability_metrics"] = b.metrics
+    return quality.primary_key_violations(candidates)
+
+
+def _all_tables(b: Build) -> dict[str, DataFrame]:
+    t = dict(b.tables.as_dict())
+    t["affordability_tiers"] = b.tiers
+    t["affordability_metrics"] = b.metrics
+    return t
+
+
+def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.foreign_key_orphans(_all_tables(build_from_dir(spark, data_dir)))
+
+
+def metrics_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return quality.metrics_quality_counts(with_ratios(b.joined, b.options))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    t = _all_tables(b)
+    return quality.table_row_counts({n: t[n] for n in TABLE_ORDER})
+
+
+def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    t = _all_tables(b)
+    return quality.preview_tables({n: t[n] for n in TABLE_ORDER})
+
+
+# -- tables and scoring ------------------------------------------------------------------------
+
+
 def load_state_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_dir(spark, data_dir).tables.state_info
 
@@ -78,21 +222,359 @@ def compute_affordability_metrics(spark: SparkSession, data_dir: str) -> DataFra
     return build_from_dir(spark, data_dir).metrics
 
 
+def score_with_options(
+    spark: SparkSession,
+    data_dir: str,
+    price_weight: float = 0.6,
+    rent_weight: float = 0.4,
+    tier_edges: tuple[float, float, float, float] = (0.1, 0.4, 0.6, 0.9),
+) -> DataFrame:
+    """Scores with chosen index weights and tier edges."""
+    opts = ScoringOptions(price_weight, rent_weight, tier_edges)
+    return build_from_dir(spark, data_dir, opts).metrics
+
+
+def score_with_repair_flags(spark: SparkSession, data_dir: str, repairs: RepairFlags | None = None) -> DataFrame:
+    """The view rebuilt with opt-in repairs (all of them by default): padded ZIPs,
+    NULL kept as NULL, positive-only inputs and one row per ZIP."""
+    flags = repairs or RepairFlags.all_on()
+    b = build_from_dir(spark, data_dir, ScoringOptions(repairs=flags))
+    view = b.view
+    if flags.one_row_per_zip:
+        recs = serving.one_record_per_zip(view)
+    else:
+        recs = serving.records(view)
+    return recs.join(b.metrics.select("zip", "affordability_tier"), "zip", "inner").select(
+        *RECORD_COLUMNS, "affordability_tier"
+    )
+
+
 def affordability_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-column affordability view."""
     return build_from_dir(spark, data_dir).view
 
 
-def lookup_zip(spark: SparkSession, data_dir: str, zip_text: str) -> DataFrame:
-    """The affordability record of one ZIP, or no rows."""
-    return serving.lookup_zip(build_from_dir(spark, data_dir).view, zip_text)
+def top_overall_rows(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The joined rows with the highest index nationwide, before averaging."""
+    b = build_from_dir(spark, data_dir)
+    order = [
+        F.col("affordability_index").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("zip", "fips", "fmr_2br", "fmr_1br", "fmr_3br")],
+    ]
+    top = with_ratios(b.joined, b.options).orderBy(*order).limit(limit)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "zip",
+        "city",
+        "state_name",
+        "county_name",
+        "fips",
+        "price_to_income_ratio",
+        "annual_rent_to_income_ratio",
+        "rent_to_home_value_ratio",
+        "affordability_index",
+    )
+
+
+# -- summaries -----------------------------------------------------------------------------------
+
+
+def tier_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return reports.tier_counts_by_state(b.metrics, b.tables)
+
+
+def state_affordability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return reports.state_affordability_summary(b.metrics, b.tables)
+
+
+def county_affordability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return reports.county_affordability_summary(b.metrics, b.tables)
+
+
+def metro_affordability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return reports.metro_affordability_summary(b.metrics, b.tables)
+
+
+def unscored_zip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return reports.unscored_zip_reasons(b.metrics, b.tables)
+
+
+def tier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.tier_thresholds(build_from_dir(spark, data_dir).metrics)
+
+
+def rent_burden_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rent_burden_by_bedrooms(build_from_dir(spark, data_dir).joined)
+
+
+def approx_state_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return reports.approx_state_index_quantiles(b.metrics, b.tables)
+
 
+def approx_zip_percentile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_zip_percentile_tiers(build_from_dir(spark, data_dir).metrics)
 
-def top_affordable_zips(spark: SparkSession, data_dir: str, state: str, limit: int = 10) -> DataFrame:
-    """The first ``limit`` rows of one state by affordability index."""
-    return serving.top_affordable_zips(build_from_dir(spark, data_dir).view, state, limit)
+
+def state_name_folding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return reports.state_name_folding_report(_log(spark, data_dir, "ranking_requests"), b.tables.state_info)
+
+
+def zip_clusters_by_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.zip_clusters_by_ratios(build_from_dir(spark, data_dir).metrics)
+
+
+def impute_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.impute_missing_income(build_from_dir(spark, data_dir).tables)
+
+
+# -- history -------------------------------------------------------------------------------------
+
+
+def affordability_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return history.affordability_index_history(b.inputs.home_values, b.rents_clean, b.tables, None, b.options)
+
+
+def tier_changes_year_over_year(spark: SparkSession, data_dir: str, base_period: str | None = None) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    return history.tier_changes_year_over_year(
+        b.inputs.home_values, b.rents_clean, b.tables, base_period, b.options
+    )
+
+
+def forecast_home_value_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.forecast_next_month(Inputs.from_dir(spark, data_dir).home_values)
+
+
+# -- serving -------------------------------------------------------------------------------------
+
+
+def most_requested_zip(spark: SparkSession, data_dir: str, view: DataFrame) -> str | None:
+    """The known ZIP text looked up most often (ties to the smallest text)."""
+    known = view.select(F.col("zip").alias("zip_text")).distinct()
+    row = (
+        serving.dedupe_requests(_log(spark, data_dir, "zip_lookups"))
+        .join(known, "zip_text", "left_semi")
+        .groupBy("zip_text")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("zip_text"))
+        .first()
+    )
+    return row["zip_text"] if row else None
+
+
+def most_requested_state(spark: SparkSession, data_dir: str, view: DataFrame) -> str | None:
+    """The stored state name asked for most often in the ranking log."""
+    known = view.select("state_name").distinct()
+    parsed = serving.parse_ranking_requests(_log(spark, data_dir, "ranking_requests"))
+    row = (
+        parsed.select(F.col("state").alias("state_name"))
+        .join(known, "state_name", "left_semi")
+        .groupBy("state_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("state_name"))
+        .first()
+    )
+    return row["state_name"] if row else None
+
+
+def lookup_zip(spark: SparkSession, data_dir: str, zip_text: str | None = None) -> DataFrame:
+    """The affordability record of one ZIP, or no rows; by default the ZIP the
+    lookup log asks for most."""
+    view = build_from_dir(spark, data_dir).view
+    if zip_text is None:
+        zip_text = most_requested_zip(spark, data_dir, view) or ""
+    return serving.lookup_zip(view, zip_text)
+
+
+def top_affordable_zips(
+    spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 10
+) -> DataFrame:
+    """The first ``limit`` rows of one state by affordability index; by default the
+    state the ranking log asks for most."""
+    view = build_from_dir(spark, data_dir).view
+    if state is None:
+        state = most_requested_state(spark, data_dir, view) or ""
+    return serving.top_affordable_zips(view, state, limit)
 
 
 def top_affordable_zips_all_states(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """One ranked top-N list per state."""
     return serving.top_affordable_zips_all_states(build_from_dir(spark, data_dir).view, limit)
+
+
+def zip_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.zip_records_json(build_from_dir(spark, data_dir).view)
+
+
+def format_zip_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.zip_cards(build_from_dir(spark, data_dir).view)
+
+
+def format_ranked_entries(
+    spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 10
+) -> DataFrame:
+    """Client lines of a top-N answer (by default for the most requested state)."""
+    return serving.ranked_entries(top_affordable_zips(spark, data_dir, state, limit))
+
+
+def export_top_csv(
+    spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Write a top-N answer as one headed CSV (by default for the most requested state)."""
+    view = build_from_dir(spark, data_dir).view
+    if state is None:
+        state = most_requested_state(spark, data_dir, view) or ""
+    return warehouse.export_top_csv(view, state, limit, _out(spark, out_dir, "top-csv"))
+
+
+def answer_zip_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    view = build_from_dir(spark, data_dir).view
+    return serving.answer_zip_lookups(_log(spark, data_dir, "zip_lookups"), view)
+
+
+def answer_ranking_requests(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, write_copies: bool = False
+) -> DataFrame:
+    """Ranked answers of every valid request; with ``write_copies`` also one CSV per
+    request that asked for it."""
+    view = build_from_dir(spark, data_dir).view
+    reqs = _log(spark, data_dir, "ranking_requests")
+    answers = serving.answer_ranking_requests(reqs, view)
+    if write_copies:
+        warehouse.write_ranking_csvs(answers, reqs, _out(spark, csv_dir, "ranking-csv"))
+    return answers
+
+
+def invalid_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ranking requests that cannot be answered, with the reason."""
+    parsed = serving.parse_ranking_requests(_log(spark, data_dir, "ranking_requests"))
+    return parsed.where(F.col("reason").isNotNull()).select("request_id", "state_text", "limit_text", "reason")
+
+
+def popular_zips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.popular_zips_daily(answer_zip_lookup_requests(spark, data_dir))
+
+
+def lookup_miss_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    view = build_from_dir(spark, data_dir).view
+    answers = serving.answer_zip_lookups(_log(spark, data_dir, "zip_lookups"), view)
+    return requests.lookup_miss_analysis(answers, view)
+
+
+def dedupe_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exactly-once copy of the ZIP lookup log, written as a table and read back."""
+    out = _out(spark, out_dir, "lookup-log")
+    requests.dedupe_request_log(_log(spark, data_dir, "zip_lookups")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def late_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.late_request_report(_log(spark, data_dir, "zip_lookups"), _log(spark, data_dir, "ranking_requests"))
+
+
+def approx_distinct_lookup_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.approx_distinct_lookup_zips(_log(spark, data_dir, "zip_lookups"))
+
+
+# -- streaming -----------------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    schema = _log(spark, data_dir, name).schema
+    return streams.read_log_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+
+
+def stream_zip_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answers written continuously to a table; runs until the log is drained."""
+    out = _out(spark, out_dir, "lookup-answers")
+    view = build_from_dir(spark, data_dir).view
+    q = streams.run_to_table(
+        streams.zip_lookup_answers(_stream(spark, data_dir, "zip_lookups"), view), f"{out}/table", f"{out}/_checkpoint"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_ranking_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "ranking-answers")
+    view = build_from_dir(spark, data_dir).view
+    q = streams.run_to_table(
+        streams.ranking_answers(_stream(spark, data_dir, "ranking_requests"), view), f"{out}/table", f"{out}/_checkpoint"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/table")
+
+
+def lookup_demand_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, out_dir, "lookup-demand")
+    view = build_from_dir(spark, data_dir).view
+    answers = streams.zip_lookup_answers(_stream(spark, data_dir, "zip_lookups"), view)
+    q = streams.hourly_demand_batches(answers, f"{out}/table", f"{out}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/table")
+
+
+# -- warehouse -----------------------------------------------------------------------------------
+
+
+def rebuild_affordability_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full rebuild into a versioned warehouse folder; returns each table's row count."""
+    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    return warehouse.rebuild(build_from_dir(spark, data_dir), store)
+
+
+def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the five source-derived tables (checked and written) without scoring."""
+    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    return warehouse.load_source_tables(build_from_dir(spark, data_dir), store)
+
+
+def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    b = build_from_dir(spark, data_dir)
+    warehouse.rebuild(b, store, export_csv=False)
+    return warehouse.export_tables_csv(store, store.current_run(), b.income_clean)
+
+
+def append_with_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append each source table's rows to empty warehouse tables with the key check."""
+    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    b = build_from_dir(spark, data_dir)
+    run_id = store.begin()
+    parts = [warehouse.append_with_key_check(store, run_id, t, b.table(t)) for t in warehouse.SOURCE_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def upsert_zip_info_from_release(
+    spark: SparkSession, data_dir: str, old_period: str = "m2024_11_30"
+) -> DataFrame:
+    """Merge the latest release into a ZIP table built at ``old_period``."""
+    old = build_from_dir(spark, data_dir, period=old_period).tables.zip_info
+    new = build_from_dir(spark, data_dir).tables.zip_info
+    merged = incremental.upsert_zip_info(old, new)
+    return check_key(merged, "zip_info")
+
+
+def merge_income_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = build_from_dir(spark, data_dir)
+    traced = income_rows(parse_payloads(b.inputs.income_responses, keep=("fetched_at",)), b.options)
+    return incremental.merge_income(traced)
+
+
+def incremental_metrics_refresh(
+    spark: SparkSession, data_dir: str, old_period: str = "m2024_11_30", out_dir: str | None = None
+) -> DataFrame:
+    """Warehouse built at ``old_period``, refreshed with the latest ZIP release."""
+    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    warehouse.rebuild(build_from_dir(spark, data_dir, period=old_period), store, export_csv=False)
+    new = build_from_dir(spark, data_dir).tables.zip_info
+    incremental.apply_zip_release(store, new)
+    return store.read_table("affordability_metrics")
