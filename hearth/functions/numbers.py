@@ -18,9 +18,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_NUMBER_CHARS = "0123456789.eE+-"
+
+
+def _plain_value(s: Column) -> Column:
+    """The double of already stripped text if it is a plain decimal number, else NULL.
+
+    Text made only of digits, '.', 'e', 'E', '+' and '-' that Spark's number cast
+    accepts is exactly text matching PLAIN_NUMBER; checking the character set first
+    rules out the cast's extra forms ('NaN', 'Infinity', '12d', '0x1p3').  This is
+    much cheaper than a regular expression on every value.
+    """
+    only_number_chars = (F.length(s) > 0) & (F.length(F.translate(s, _NUMBER_CHARS, "")) == 0)
+    return F.when(only_number_chars, s.try_cast("double"))
+
+
 def is_plain_number(c: Column | str) -> Column:
     """True when the stripped text is a plain decimal number (NULL for NULL text)."""
-    return strip_ws(c).rlike(PLAIN_NUMBER)
+    s = strip_ws(c)
+    return F.when(s.isNotNull(), _plain_value(s).isNotNull())
 
 
 def parse_number(c: Column | str, positive_only: bool = False) -> Column:
@@ -29,8 +45,7 @@ def parse_number(c: Column | str, positive_only: bool = False) -> Column:
     'NaN', 'N/A', '1,200', '$5', '12d' and empty text all become NULL; '-666666666'
     and '0' stay numbers unless ``positive_only`` asks for values above zero.
     """
-    s = strip_ws(c)
-    value = F.when(s.rlike(PLAIN_NUMBER), s.cast("double"))
+    value = _plain_value(strip_ws(c))
     if positive_only:
         value = F.when(value > 0, value)
     return value

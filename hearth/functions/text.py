@@ -16,7 +16,12 @@ WHITE_SPACE = (
     r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGES = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z"
+# The same characters as a plain string, for character-set trimming.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _RUNS = rf"{WHITE_SPACE}+"
 ASCII_DIGITS = r"^[0-9]+$"
 
@@ -28,8 +33,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    """Remove leading and trailing white space (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:

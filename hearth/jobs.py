@@ -141,7 +141,7 @@ def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rent_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_from_dir(spark, data_dir)
     return quality.rent_key_conflicts(
-        b.rents_clean.select("hud_area_name", "fips", "fmr_1br", "fmr_2br", "fmr_3br")
+        b.rent_rows.select("hud_area_name", "fips", "fmr_1br", "fmr_2br", "fmr_3br")
     )
 
 
@@ -339,13 +339,13 @@ def impute_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affordability_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_from_dir(spark, data_dir)
-    return history.affordability_index_history(b.inputs.home_values, b.rents_clean, b.tables, None, b.options)
+    return history.affordability_index_history(b.inputs.home_values, b.rent_rows, b.tables, None, b.options)
 
 
 def tier_changes_year_over_year(spark: SparkSession, data_dir: str, base_period: str | None = None) -> DataFrame:
     b = build_from_dir(spark, data_dir)
     return history.tier_changes_year_over_year(
-        b.inputs.home_values, b.rents_clean, b.tables, base_period, b.options
+        b.inputs.home_values, b.rent_rows, b.tables, base_period, b.options
     )
 
 

@@ -59,8 +59,8 @@ def home_value_rows(
     )
 
 
-def clean_rents(rents: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Distinct rent rows: state, county, hud_area_name, repaired fips and three rents."""
+def rent_rows(rents: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """One cleaned row per rent-file row (repeats kept)."""
     fm = normalize_headers(rents)
     require_columns(fm, RENT_COLUMNS, "fair market rents")
     r = options.repairs
@@ -72,11 +72,18 @@ def clean_rents(rents: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) ->
         parse_number("fmr_1", r.positive_only).alias("fmr_1br"),
         parse_number("fmr_2", r.positive_only).alias("fmr_2br"),
         parse_number("fmr_3", r.positive_only).alias("fmr_3br"),
-    ).distinct()
+    )
+
+
+def clean_rents(rents: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Distinct rent rows: state, county, hud_area_name, repaired fips and three rents."""
+    return rent_rows(rents, options).distinct()
 
 
 def county_crosswalk(rents_clean: DataFrame) -> DataFrame:
-    """Distinct (state, county, fips) triples of the cleaned rents; all codes kept."""
+    """Distinct (state, county, fips) triples of the cleaned rents; all codes kept.
+
+    Works on the cleaned rows with or without their own distinct step."""
     return rents_clean.select("state", "county", "fips").distinct()
 
 

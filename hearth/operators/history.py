@@ -20,6 +20,7 @@ from hearth.operators.cleaning import county_crosswalk
 from hearth.operators.model import Tables, check_key, county_side
 from hearth.operators.scoring import tiered, with_ratios, zip_means
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
+from hearth.session import shuffle_partitions
 from hearth.sources.tables import (
     HOME_VALUE_COLUMNS,
     latest_period,
@@ -30,6 +31,23 @@ from hearth.sources.tables import (
 )
 
 
+def melt_periods(wide: DataFrame, ids: Sequence[str], periods: Sequence[str], value: str = "_text") -> DataFrame:
+    """One row per (id columns, period) from one column per period.
+
+    The wide rows are first spread over the shuffle partitions (the unpivot
+    multiplies each row by the number of periods, and a table stored in few large
+    splits would otherwise do all of it in a handful of tasks), then each row
+    explodes an array of (period, value) pairs, which stays inside generated code
+    where a many-way unpivot does not.
+    """
+    spread = wide.repartition(shuffle_partitions(wide.sparkSession))
+    pairs = F.arrays_zip(
+        F.array(*[F.lit(p) for p in periods]).alias("period"),
+        F.array(*[F.col(f"`{p}`") for p in periods]).alias(value),
+    )
+    return spread.select(*ids, F.explode(pairs).alias("_pv")).select(*ids, "_pv.period", f"_pv.{value}")
+
+
 def zip_info_by_period(
     home_values: DataFrame,
     rents_clean: DataFrame,
@@ -54,7 +72,7 @@ def zip_info_by_period(
         *[F.col(f"`{p}`").alias(p) for p in periods],
     )
     matched = ids.join(county_crosswalk(rents_clean), ["state", "county"], "left")
-    long = matched.unpivot(["zip", "city", "metro", "fips"], periods, "period", "_text")
+    long = melt_periods(matched, ["zip", "city", "metro", "fips"], periods)
     return long.select(
         "period",
         "zip",
@@ -136,8 +154,8 @@ def forecast_next_month(
     last = through or periods[-1]
     used = [p for p in periods if p <= last][-window:]
     index = {p: i for i, p in enumerate(used)}
-    long = hv.select(clean_zip("regionname").alias("zip"), *[F.col(f"`{p}`") for p in used]).unpivot(
-        ["zip"], used, "period", "_text"
+    long = melt_periods(
+        hv.select(clean_zip("regionname").alias("zip"), *[F.col(f"`{p}`") for p in used]), ["zip"], used
     )
     pos = F.element_at(F.create_map(*[x for p in used for x in (F.lit(p), F.lit(index[p]))]), F.col("period"))
     points = (

@@ -95,6 +95,19 @@ def value_percentiles(
     return ranked.select(*by, value, (F.col("_smaller_plus_half") / F.col("_total")).alias(out))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in ``spark.checkpoint.dir``.
+
+    The rank reads its input three times (cut points, per-value counts, join back);
+    reading a checkpoint avoids recomputing the upstream joins each time, and the
+    files survive the loss of an executor.  Without a checkpoint folder the plan is
+    left as it is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def with_percentile(
     df: DataFrame,
     value: str,
@@ -103,5 +116,6 @@ def with_percentile(
     buckets: int | None = None,
 ) -> DataFrame:
     """``df`` with an average-tie percentile of ``value`` (NULL stays NULL)."""
+    df = materialize(df)
     ranks = value_percentiles(df, value, out, by, buckets)
     return df.join(ranks, [*by, value], "left")

@@ -52,20 +52,27 @@ class Build:
     def latest_period(self) -> str:
         return raw.latest_period(raw.normalize_headers(self.inputs.home_values))
 
+    # Distinct tables are taken straight from the un-deduplicated cleaned rows: the
+    # distinct rows of a projection of distinct rows are the distinct rows of the
+    # projection, and each table then costs one shuffle instead of two.
+
+    @cached_property
+    def rent_rows(self) -> DataFrame:
+        return cleaning.rent_rows(self.inputs.fair_market_rents, self.options)
+
     @cached_property
     def rents_clean(self) -> DataFrame:
-        return cleaning.clean_rents(self.inputs.fair_market_rents, self.options)
+        return self.rent_rows.distinct()
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return cleaning.county_crosswalk(self.rents_clean)
+        return cleaning.county_crosswalk(self.rent_rows)
 
     @cached_property
     def home_rows(self) -> DataFrame:
         """Home-value rows with county codes, before the distinct step."""
-        return cleaning.matched_home_rows(
-            self.inputs.home_values, self.rents_clean, self.options, self.period
-        )
+        rows = cleaning.home_value_rows(self.inputs.home_values, self.options, self.period)
+        return cleaning.attach_fips(rows, self.crosswalk)
 
     @cached_property
     def home_clean(self) -> DataFrame:
@@ -79,9 +86,13 @@ class Build:
     def quarantine(self) -> DataFrame:
         return income_source.income_quarantine(self.inputs.income_responses)
 
+    @cached_property
+    def income_rows(self) -> DataFrame:
+        return cleaning.income_rows(self.income_records, self.options)
+
     @cached_property
     def income_clean(self) -> DataFrame:
-        return cleaning.clean_income(self.income_records, self.options)
+        return self.income_rows.select(*cleaning.INCOME_COLUMNS).distinct()
 
     @cached_property
     def tables(self) -> model.Tables:
@@ -91,11 +102,11 @@ class Build:
             return o[name] if name in o else default()
 
         return model.Tables(
-            state_info=pick("state_info", lambda: model.state_info(self.income_clean)),
-            county_info=pick("county_info", lambda: model.county_info(self.income_clean)),
-            zip_info=pick("zip_info", lambda: model.zip_info(self.home_clean)),
-            hud_rent_info=pick("hud_rent_info", lambda: model.hud_rent_info(self.rents_clean)),
-            acs_income_info=pick("acs_income_info", lambda: model.acs_income_info(self.income_clean)),
+            state_info=pick("state_info", lambda: model.state_info(self.income_rows)),
+            county_info=pick("county_info", lambda: model.county_info(self.income_rows)),
+            zip_info=pick("zip_info", lambda: model.zip_info(self.home_rows)),
+            hud_rent_info=pick("hud_rent_info", lambda: model.hud_rent_info(self.rent_rows)),
+            acs_income_info=pick("acs_income_info", lambda: model.acs_income_info(self.income_rows)),
         )
 
     @cached_property

@@ -17,3 +17,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return d.rstrip("/")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count (the cluster's unit of parallelism)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
