@@ -252,4 +252,31 @@ ranked_view AS (
   SELECT CAST(row_number() OVER (PARTITION BY state_name ORDER BY affordability_index DESC NULLS LAST, zip ASC NULLS LAST,
            fmr_2br ASC NULLS LAST, fmr_1br ASC NULLS LAST, fmr_3br ASC NULLS LAST) AS INTEGER) AS rank, *
   FROM view_records
+),
+lookups_dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM zip_lookups) WHERE rn = 1
+),
+lookup_answers AS (
+  SELECT l.request_id, l.requested_at, l.zip_text, r.zip IS NOT NULL AS found,
+         r.city, r.state_name, r.median_home_value, r.fmr_1br, r.fmr_2br, r.fmr_3br,
+         r.median_household_income, r.affordability_index, r.tier_description
+  FROM lookups_dedup l LEFT JOIN lookup_rows r ON l.zip_text = r.zip
+),
+rankings_dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM ranking_requests) WHERE rn = 1
+),
+rankings_parsed AS (
+  SELECT *, regexp_replace(state_text, '^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g') AS state, regexp_replace(limit_text, '^[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g') AS limit_s FROM rankings_dedup
+),
+rankings_valid AS (
+  SELECT request_id, state,
+    CASE WHEN length(regexp_replace(limit_s, '^0+(.)', '\1')) > 9 THEN 2000000000 ELSE CAST(limit_s AS BIGINT) END AS lim
+  FROM rankings_parsed
+  WHERE state_text IS NOT NULL AND regexp_full_match(limit_s, '[0-9]+')
+),
+ranking_answers AS (
+  SELECT v.request_id, r.*
+  FROM rankings_valid v JOIN ranked_view r ON r.state_name = v.state AND r.rank <= v.lim
 )

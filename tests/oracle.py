@@ -23,27 +23,33 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
+        if digits is not None and math.isfinite(v) and v != 0.0:
+            return float(f"{v:.{digits}g}")
         return v
     if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
+def spark_rows(df, digits=None) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(_norm(x, digits) for x in r) for r in df.collect()]
 
 
-def diff(spark_df, sql: str, data_dir: str, ordered: bool = False) -> str | None:
-    """None when the Spark result equals the SQL result as a multiset, else a report."""
-    s_cols, s_rows = spark_rows(spark_df)
+def diff(spark_df, sql: str, data_dir: str, ordered: bool = False, digits: int | None = None) -> str | None:
+    """None when the Spark result equals the SQL result as a multiset, else a report.
+
+    ``digits`` compares doubles to that many significant digits (for means whose
+    summation order is left to the engine); otherwise doubles must be equal.
+    """
+    s_cols, s_rows = spark_rows(spark_df, digits)
     d_cols, d_rows = duckdb_rows(sql, data_dir)
-    d_rows = [tuple(_norm(x) for x in r) for r in d_rows]
+    d_rows = [tuple(_norm(x, digits) for x in r) for r in d_rows]
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         return f"columns differ: {s_cols} vs {d_cols}"
     if ordered:
