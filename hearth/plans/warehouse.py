@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import model
 from hearth.operators.model import KeyViolation
+from hearth.operators.ranking import materialize
 from hearth.operators.quality import (
     fips_match_stats,
     primary_key_violations,
@@ -187,7 +188,10 @@ def rebuild(build: Build, store: WarehouseStore, export_csv: bool = True) -> Dat
     unmatched counties and the income quarantine are written beside the tables.
     """
     spark = store.spark
-    sources = {t: build.table(t) for t in SOURCE_TABLES}
+    # Each source table is computed once into the checkpoint folder; the key check
+    # and the write both read that copy, and nothing enters the warehouse until every
+    # key has passed.
+    sources = {t: materialize(build.table(t)) for t in SOURCE_TABLES}
     check_all_keys(sources)
     run_id = store.begin()
     build.quarantine.write.mode("overwrite").parquet(store.table_path(run_id, "_income_quarantine"))
@@ -295,7 +299,7 @@ def load_source_tables(build: Build, store: WarehouseStore) -> DataFrame:
     run is committed only after all five tables and their CSV copies exist.
     Returns table_name and row_count of the five tables.
     """
-    sources = {t: build.table(t) for t in SOURCE_TABLES}
+    sources = {t: materialize(build.table(t)) for t in SOURCE_TABLES}
     check_all_keys(sources)
     run_id = store.begin()
     build.quarantine.write.mode("overwrite").parquet(store.table_path(run_id, "_income_quarantine"))
