@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hearth.operators import history, learning, quality, reports, requests, serving
 from hearth.operators.cleaning import home_value_rows, income_rows
 from hearth.operators.model import check_key
+from hearth.operators.ranking import materialize
 from hearth.operators.scoring import with_ratios
 from hearth.options import DEFAULT_OPTIONS, RepairFlags, ScoringOptions
 from hearth.plans import incremental, warehouse
@@ -390,6 +391,7 @@ def lookup_zip(spark: SparkSession, data_dir: str, zip_text: str | None = None)
     lookup log asks for most."""
     view = build_from_dir(spark, data_dir).view
     if zip_text is None:
+        view = materialize(view)
         zip_text = most_requested_zip(spark, data_dir, view) or ""
     return serving.lookup_zip(view, zip_text)
 
@@ -401,6 +403,7 @@ def top_affordable_zips(
     state the ranking log asks for most."""
     view = build_from_dir(spark, data_dir).view
     if state is None:
+        view = materialize(view)
         state = most_requested_state(spark, data_dir, view) or ""
     return serving.top_affordable_zips(view, state, limit)
 
@@ -431,6 +434,7 @@ def export_top_csv(
     """Write a top-N answer as one headed CSV (by default for the most requested state)."""
     view = build_from_dir(spark, data_dir).view
     if state is None:
+        view = materialize(view)
         state = most_requested_state(spark, data_dir, view) or ""
     return warehouse.export_top_csv(view, state, limit, _out(spark, out_dir, "top-csv"))
 

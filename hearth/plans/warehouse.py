@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -168,6 +169,16 @@ class WarehouseStore:
         return reduce(DataFrame.unionByName, parts)
 
 
+def run_concurrently(actions: list) -> None:
+    """Run independent write jobs at the same time (Spark schedules concurrent jobs
+    from different threads), re-raising the first failure."""
+    if not actions:
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(actions))) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 def _tables(t: dict[str, DataFrame]) -> model.Tables:
     return model.Tables(**{k: t[k] for k in SOURCE_TABLES})
 
@@ -181,6 +192,19 @@ def check_all_keys(candidates: dict[str, DataFrame]) -> None:
         raise KeyViolation(f"primary key would repeat in {', '.join(tables)}: {sample}")
 
 
+def _report_writes(build: Build, store: WarehouseStore, run_id: str) -> list:
+    """Writes of the income quarantine, the match statistics and the unmatched counties."""
+    return [
+        lambda: build.quarantine.write.mode("overwrite").parquet(store.table_path(run_id, "_income_quarantine")),
+        lambda: fips_match_stats(build.home_rows).write.mode("overwrite").parquet(
+            store.table_path(run_id, "_match_stats")
+        ),
+        lambda: unmatched_counties(build.home_clean).write.mode("overwrite").parquet(
+            store.table_path(run_id, "_unmatched_counties")
+        ),
+    ]
+
+
 def rebuild(build: Build, store: WarehouseStore, export_csv: bool = True) -> DataFrame:
     """Full rebuild into a new run; commit and publish only when everything is complete.
 
@@ -194,15 +218,12 @@ def rebuild(build: Build, store: WarehouseStore, export_csv: bool = True) -> Dat
     sources = {t: materialize(build.table(t)) for t in SOURCE_TABLES}
     check_all_keys(sources)
     run_id = store.begin()
-    build.quarantine.write.mode("overwrite").parquet(store.table_path(run_id, "_income_quarantine"))
-    fips_match_stats(build.home_rows).write.mode("overwrite").parquet(store.table_path(run_id, "_match_stats"))
-    unmatched_counties(build.home_clean).write.mode("overwrite").parquet(
-        store.table_path(run_id, "_unmatched_counties")
+    run_concurrently(
+        _report_writes(build, store, run_id)
+        + [lambda n=name: store.write_table(run_id, n, sources[n]) for name in SOURCE_TABLES]
+        + [lambda: store.write_table(run_id, "affordability_tiers", tier_table(spark))]
     )
-    for name in SOURCE_TABLES:
-        store.write_table(run_id, name, sources[name])
     written = {t: store.read_table(t, run_id) for t in SOURCE_TABLES}
-    store.write_table(run_id, "affordability_tiers", tier_table(spark))
     metrics = compute_metrics(model.metrics_join(_tables(written)), build.options)
     check_all_keys({"affordability_metrics": metrics})
     store.write_table(run_id, "affordability_metrics", metrics)
@@ -217,9 +238,10 @@ def export_tables_csv(store: WarehouseStore, run_id: str, income_clean: DataFram
     """Headed CSV copies of cleaned income and the seven tables; returns name, rows
     counted by reading each copy back."""
     spark = store.spark
-    write_csv(income_clean, store.csv_path(run_id, "clean_income"))
-    for t in TABLE_ORDER:
-        write_csv(store.read_table(t, run_id), store.csv_path(run_id, t))
+    run_concurrently(
+        [lambda: write_csv(income_clean, store.csv_path(run_id, "clean_income"))]
+        + [lambda t=t: write_csv(store.read_table(t, run_id), store.csv_path(run_id, t)) for t in TABLE_ORDER]
+    )
     income_schema = income_clean.schema
     parts = []
     for name in CSV_COPIES:
@@ -302,16 +324,14 @@ def load_source_tables(build: Build, store: WarehouseStore) -> DataFrame:
     sources = {t: materialize(build.table(t)) for t in SOURCE_TABLES}
     check_all_keys(sources)
     run_id = store.begin()
-    build.quarantine.write.mode("overwrite").parquet(store.table_path(run_id, "_income_quarantine"))
-    fips_match_stats(build.home_rows).write.mode("overwrite").parquet(store.table_path(run_id, "_match_stats"))
-    unmatched_counties(build.home_clean).write.mode("overwrite").parquet(
-        store.table_path(run_id, "_unmatched_counties")
+    run_concurrently(
+        _report_writes(build, store, run_id)
+        + [lambda n=name: store.write_table(run_id, n, sources[n]) for name in SOURCE_TABLES]
+    )
+    run_concurrently(
+        [lambda: write_csv(build.income_clean, store.csv_path(run_id, "clean_income"))]
+        + [lambda n=name: write_csv(store.read_table(n, run_id), store.csv_path(run_id, n)) for name in SOURCE_TABLES]
     )
-    for name in SOURCE_TABLES:
-        store.write_table(run_id, name, sources[name])
-    write_csv(build.income_clean, store.csv_path(run_id, "clean_income"))
-    for name in SOURCE_TABLES:
-        write_csv(store.read_table(name, run_id), store.csv_path(run_id, name))
     store.commit(run_id)
     parts = [
         store.read_table(t, run_id)
