@@ -18,7 +18,8 @@ from hearth.functions.numbers import parse_number
 from hearth.functions.text import clean_text, clean_zip, normalize_county, normalize_state
 from hearth.operators.cleaning import county_crosswalk
 from hearth.operators.model import Tables, check_key, county_side
-from hearth.operators.scoring import tiered, with_ratios, zip_means
+from hearth.operators.ranking import materialize
+from hearth.operators.scoring import RATIO_COLUMNS, tiered, with_ratios, zip_means
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
 from hearth.session import shuffle_partitions
 from hearth.sources.tables import (
@@ -92,13 +93,28 @@ def affordability_index_history(
     check_keys: bool = True,
 ) -> DataFrame:
     """Each ZIP scored at each period with that period's nationwide tiers."""
-    zips = zip_info_by_period(home_values, rents_clean, periods, options)
+    # Materialised once: the key check and the scoring both read the melted table.
+    zips = materialize(zip_info_by_period(home_values, rents_clean, periods, options))
+    z = zips.select("period", "zip", "city", "fips", "median_home_value")
+    # The county-level side is small and read by several branches below.
+    side = materialize(county_side(t))
     if check_keys:
         check_key(zips, "zip_info", ["period", "zip"])
-    joined = zips.select("period", "zip", "city", "fips", "median_home_value").join(
-        county_side(t), "fips", "inner"
-    )
-    metrics = tiered(zip_means(with_ratios(joined, options), by=["period"]), options, by=["period"])
+        # With (period, zip) unique, a ZIP's rows at a period are exactly its county's
+        # rent-area rows, counted on the small county-level side.  A ZIP of a county
+        # with one rent area has one row, whose ordered mean is 0.0 + value; only
+        # ZIPs of multi-area counties need the sorted fold.
+        areas = side.groupBy("fips").agg(F.count(F.lit(1)).alias("_areas"))
+        side = side.join(areas, "fips", "inner")
+        one = with_ratios(z.join(side.where(F.col("_areas") == 1), "fips", "inner"), options)
+        single = one.select("period", "zip", *[(F.lit(0.0) + F.col(c)).alias(c) for c in RATIO_COLUMNS])
+        multi = zip_means(
+            with_ratios(z.join(side.where(F.col("_areas") > 1), "fips", "inner"), options), by=["period"]
+        )
+        means = single.unionByName(multi).where(F.col("affordability_index").isNotNull())
+    else:
+        means = zip_means(with_ratios(z.join(side, "fips", "inner"), options), by=["period"])
+    metrics = tiered(means, options, by=["period"])
     return metrics.select("period", "zip", "affordability_index", "affordability_tier")
 
 
