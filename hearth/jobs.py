@@ -553,6 +553,7 @@ def append_with_key_check(spark: SparkSession, data_dir: str, out_dir: str | Non
     store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
     b = build_from_dir(spark, data_dir)
     run_id = store.begin()
+    store.reset(run_id)
     parts = [warehouse.append_with_key_check(store, run_id, t, b.table(t)) for t in warehouse.SOURCE_TABLES]
     return reduce(DataFrame.unionByName, parts)
 

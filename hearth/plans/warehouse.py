@@ -133,6 +133,32 @@ class WarehouseStore:
             out = out.sortWithinPartitions(*sort_keys)
         out.write.mode(mode).parquet(self.table_path(run_id, table))
 
+    def reset(self, run_id: str) -> DataFrame:
+        """Create the seven tables of a run empty, with their fixed schemas, and
+        report which of them exist afterwards."""
+        run_concurrently(
+            [
+                lambda t=t: self.spark.createDataFrame([], TABLE_SCHEMAS[t]).write.mode("overwrite").parquet(
+                    self.table_path(run_id, t)
+                )
+                for t in TABLE_ORDER
+            ]
+        )
+        return self.table_report(run_id)
+
+    def table_report(self, run_id: str) -> DataFrame:
+        """table_name and whether the table exists in the run ('present' or 'missing')."""
+        rows = []
+        for t in TABLE_ORDER:
+            try:
+                self.spark.read.schema(TABLE_SCHEMAS[t]).parquet(self.table_path(run_id, t)).limit(0).collect()
+                rows.append((t, "present"))
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows.append((t, "missing"))
+        return self.spark.createDataFrame(rows, "table_name string, status string")
+
     def read_table(self, table: str, run_id: str | None = None) -> DataFrame:
         run_id = run_id or self.current_run()
         if run_id is None:

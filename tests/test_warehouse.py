@@ -112,3 +112,13 @@ def test_income_merge_is_idempotent(spark, sf001):
     twice = incremental.merge_income(traced, existing=once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.count() == once.select("fips").distinct().count()
+
+
+def test_reset_creates_empty_tables(spark, scratch):
+    store = _store(spark, scratch)
+    run = store.begin()
+    assert {r["status"] for r in store.table_report(run).collect()} == {"missing"}
+    report = {r["table_name"]: r["status"] for r in store.reset(run).collect()}
+    assert set(report.values()) == {"present"} and len(report) == 7
+    assert store.read_table("zip_info", run).count() == 0
+    assert store.read_table("zip_info", run).schema == TABLE_SCHEMAS["zip_info"]
