@@ -313,6 +313,12 @@ def rent_burden_by_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rent_burden_by_bedrooms(build_from_dir(spark, data_dir).joined)
 
 
+def rent_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rent area, the ZIPs it reaches and how many of them are scored."""
+    b = build_from_dir(spark, data_dir)
+    return reports.rent_area_coverage(b.metrics, b.tables)
+
+
 def approx_state_index_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_from_dir(spark, data_dir)
     return reports.approx_state_index_quantiles(b.metrics, b.tables)
