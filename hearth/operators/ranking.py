@@ -55,14 +55,14 @@ def cut_points(values: DataFrame, column: str, buckets: int) -> list[float]:
     return sorted(set(c for c in cuts if c == c))
 
 
-def value_percentiles(
+def value_counts_below(
     df: DataFrame,
     value: str,
-    out: str = "percentile",
     by: Sequence[str] = (),
     buckets: int | None = None,
 ) -> DataFrame:
-    """One row per (by..., distinct non-NULL value) with its average-tie percentile."""
+    """One row per (by..., distinct non-NULL value): ``_smaller`` (rows with a smaller
+    value), ``_n`` (rows with this value) and ``_total`` (rows with a value)."""
     by = list(by)
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
@@ -83,16 +83,27 @@ def value_percentiles(
     offsets = F.broadcast(offsets) if not by else offsets
 
     within = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.join(offsets, [*by, "_b"], "inner").select(
+    return counts.join(offsets, [*by, "_b"], "inner").select(
         *by,
         value,
-        (
-            (F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0))).cast("double")
-            + (F.col("_n") + F.lit(1)).cast("double") / F.lit(2.0)
-        ).alias("_smaller_plus_half"),
-        F.col("_total"),
+        (F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0))).alias("_smaller"),
+        "_n",
+        "_total",
     )
-    return ranked.select(*by, value, (F.col("_smaller_plus_half") / F.col("_total")).alias(out))
+
+
+def value_percentiles(
+    df: DataFrame,
+    value: str,
+    out: str = "percentile",
+    by: Sequence[str] = (),
+    buckets: int | None = None,
+) -> DataFrame:
+    """One row per (by..., distinct non-NULL value) with its average-tie percentile."""
+    by = list(by)
+    ranked = value_counts_below(df, value, by, buckets)
+    smaller_plus_half = F.col("_smaller").cast("double") + (F.col("_n") + F.lit(1)).cast("double") / F.lit(2.0)
+    return ranked.select(*by, value, (smaller_plus_half / F.col("_total")).alias(out))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.formatting import ranked_entry, zip_card
 from hearth.functions.text import strip_ws
+from hearth.operators.ranking import materialize, value_counts_below
 from hearth.schemas import RECORD_COLUMNS
 
 RANKED_COLUMNS = ["rank"] + RECORD_COLUMNS
@@ -75,12 +76,43 @@ def top_affordable_zips(
     )
 
 
-def ranked_by_state(view_records: DataFrame, limit: Column | int) -> DataFrame:
+SMALL_LIMIT = 1000
+
+
+def exact_rank_by_state(view_records: DataFrame) -> DataFrame:
+    """Rank every row of every state (1..n) without putting a state in one task.
+
+    rank = rows of the state with a higher index + the row's position among rows
+    with the same index, ordered by zip and the three rents.  The first term comes
+    from per-value counts turned into offsets over balanced value buckets; the
+    second needs a window only over rows sharing one state and one index.
+    """
+    rows = materialize(view_records.withColumn("_neg", -F.col("affordability_index")))
+    above = value_counts_below(rows, "_neg", by=["state_name"]).select("state_name", "_neg", "_smaller")
+    scored = rows.where(F.col("_neg").isNotNull()).join(above, ["state_name", "_neg"], "inner")
+    tie = Window.partitionBy("state_name", "_neg").orderBy(F.col("zip").asc_nulls_last(), *_rent_order())
+    ranked = scored.withColumn("rank", (F.col("_smaller") + F.row_number().over(tie)).cast("int"))
+    # Rows without an index (not produced by scoring) follow all others.
+    counted = rows.groupBy("state_name").agg(F.count("_neg").alias("_scored"))
+    unscored = rows.where(F.col("_neg").isNull()).join(counted, "state_name", "inner")
+    last = Window.partitionBy("state_name").orderBy(F.col("zip").asc_nulls_last(), *_rent_order())
+    tail = unscored.withColumn("rank", (F.col("_scored") + F.row_number().over(last)).cast("int"))
+    cols = [c for c in view_records.columns] + ["rank"]
+    return ranked.select(*cols).unionByName(tail.select(*cols))
+
+
+def ranked_by_state(view_records: DataFrame, limit: Column | int, largest: int | None = None) -> DataFrame:
     """Rank each state's rows and keep ranks up to ``limit`` (a literal or a column).
 
-    Two rounds keep a very large state off a single task: first the top rows within
-    (state, salt) slices, then the final rank within the state over those candidates.
+    For limits up to SMALL_LIMIT two rounds keep a very large state off a single
+    task: first the top rows within (state, salt) slices, then the final rank within
+    the state over at most slices x limit candidates.  Larger limits (``largest`` is
+    the biggest one a column limit takes) use the exact distributed rank.
     """
+    biggest = limit if isinstance(limit, int) else largest
+    if biggest is None or biggest > SMALL_LIMIT:
+        lim = F.lit(limit) if isinstance(limit, int) else limit
+        return exact_rank_by_state(view_records).where(F.col("rank") <= lim)
     lim = F.lit(limit) if isinstance(limit, int) else limit
     salt = F.pmod(F.xxhash64("zip"), F.lit(_RANK_SALTS))
     sliced = view_records.withColumn("_salt", salt)
@@ -160,8 +192,9 @@ def answer_ranking_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """
     req = parse_ranking_requests(requests).where(F.col("reason").isNull() & (F.col("limit") > 0))
     wanted = req.groupBy(F.col("state").alias("state_name")).agg(F.max("limit").alias("_max"))
+    largest = wanted.agg(F.max("_max").alias("m")).first()["m"] or 0
     recs = records(view).join(wanted, "state_name", "inner")
-    ranked = ranked_by_state(recs, F.col("_max")).drop("_max")
+    ranked = ranked_by_state(recs, F.col("_max"), largest).drop("_max")
     answered = req.select("request_id", F.col("state").alias("state_name"), "limit").join(
         ranked, "state_name", "inner"
     )

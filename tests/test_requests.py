@@ -83,3 +83,18 @@ def test_popular_zips_rank_by_count_then_text(spark, sf01):
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
         keys = [(-r["requests"], r["zip_text"]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_exact_rank_equals_the_sorted_order(spark, sf01):
+    from hearth.plans.build import build_from_dir
+
+    recs = serving.records(build_from_dir(spark, sf01).view)
+    exact = serving.exact_rank_by_state(recs).collect()
+    small = serving.ranked_by_state(recs, 1000).collect()
+    key = lambda r: (r["state_name"], r["rank"])
+    assert [tuple(r) for r in sorted(exact, key=key)] == [tuple(r[c] for c in exact[0].__fields__) for r in sorted(small, key=key)]
+    for state in {r["state_name"] for r in exact}:
+        rows = sorted((r for r in exact if r["state_name"] == state), key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        idx = [r["affordability_index"] for r in rows]
+        assert idx == sorted(idx, reverse=True)
