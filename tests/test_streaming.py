@@ -45,3 +45,30 @@ def test_hourly_demand_counts_every_request(spark, sf001):
         .agg(F.count("*").alias("requests"), F.sum(F.col("found").cast("int")).cast("bigint").alias("found"))
     )
     assert _sorted(hourly.select("window_start", "state_name", "requests", "found")) == _sorted(expect)
+
+
+def test_log_arriving_in_two_files_is_answered_once(spark, scratch, sf001):
+    import pandas as pd
+
+    log = pd.read_parquet(f"{sf001}/zip_lookups.parquet").sort_values("received_at")
+    half = len(log) // 2
+    # The second file repeats the last request of the first, as a redelivery would.
+    first, second = log.iloc[:half], pd.concat([log.iloc[half - 1 : half], log.iloc[half:]])
+    folder = os.path.join(scratch, f"log-{uuid.uuid4().hex[:8]}")
+    out = os.path.join(scratch, f"ans-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    view = build_from_dir(spark, sf001).view
+    schema = spark.read.parquet(f"{sf001}/zip_lookups.parquet").schema
+
+    def run():
+        stream = streams.read_log_stream(spark, folder, schema, files_per_batch=1)
+        q = streams.run_to_table(streams.zip_lookup_answers(stream, view), f"{out}/table", f"{out}/_cp")
+        q.awaitTermination()
+
+    first.to_parquet(os.path.join(folder, "part1.parquet"), index=False)
+    run()
+    second.to_parquet(os.path.join(folder, "part2.parquet"), index=False)
+    run()
+    got = spark.read.parquet(f"{out}/table")
+    assert got.count() == got.select("request_id").distinct().count()
+    assert _sorted(got) == _sorted(jobs.answer_zip_lookup_requests(spark, sf001))
