@@ -204,3 +204,34 @@ def forecast_next_month(
         forecast.alias("forecast_value"),
         F.col("n").cast("int").alias("months_used"),
     )
+
+
+def county_affordability_trend(history_scores: DataFrame, t: Tables) -> DataFrame:
+    """Per county and month: scored ZIPs, mean ZIP index and the shares of ZIPs in the
+    least (tier 1) and most (tiers 4-5) affordable tiers, from the per-month scores.
+
+    Everything is a partially pre-aggregated count, sum or average per (county, month).
+    """
+    zips = t.zip_info.where(F.col("fips").isNotNull()).select("zip", "fips").distinct()
+    counties = t.county_info.join(t.state_info, "state_fips", "inner").select("fips", "county_name", "state_name")
+    per = history_scores.join(zips, "zip", "inner").join(counties, "fips", "inner")
+    tier = F.col("affordability_tier")
+    return (
+        per.groupBy("fips", "county_name", "state_name", "period")
+        .agg(
+            F.count(F.lit(1)).alias("scored_zips"),
+            F.avg("affordability_index").alias("_mean"),
+            F.sum(F.when(tier == 1, 1).otherwise(0)).alias("_t1"),
+            F.sum(F.when(tier >= 4, 1).otherwise(0)).alias("_t45"),
+        )
+        .select(
+            "fips",
+            "county_name",
+            "state_name",
+            "period",
+            F.col("scored_zips").cast("bigint"),
+            F.when(~F.isnan("_mean"), F.col("_mean")).alias("mean_index"),
+            (F.col("_t1") / F.col("scored_zips")).alias("least_affordable_share"),
+            (F.col("_t45") / F.col("scored_zips")).alias("affordable_share"),
+        )
+    )

@@ -96,3 +96,18 @@ def test_income_imputation_beats_the_median_on_held_out_counties(spark, sf01):
     model_err = sum(abs(r["predicted_income"] - r["median_household_income"]) for r in held)
     naive_err = sum(abs(median - r["median_household_income"]) for r in held)
     assert model_err <= naive_err * 1.25
+
+
+def test_county_trend_sums_to_the_monthly_scores(spark, sf001):
+    b = build_from_dir(spark, sf001)
+    months = ["m2024_11_30", "m2024_12_31"]
+    scores = history.affordability_index_history(b.inputs.home_values, b.rent_rows, b.tables, months)
+    trend = history.county_affordability_trend(scores, b.tables)
+    from hearth.operators.reports import scored_places
+
+    for month in months:
+        total = trend.where(F.col("period") == month).agg(F.sum("scored_zips")).first()[0]
+        m = build_from_dir(spark, sf001, period=month).metrics
+        assert total == scored_places(m, b.tables).count()
+    shares = trend.select("least_affordable_share", "affordable_share").collect()
+    assert all(0 <= a <= 1 and 0 <= c <= 1 and a + c <= 1 for a, c in shares)
