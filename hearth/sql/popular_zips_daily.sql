@@ -1,5 +1,5 @@
 , counts AS (
-  SELECT CAST(requested_at AS DATE) AS day, zip_text, count(DISTINCT request_id) AS requests
+  SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, zip_text, count(DISTINCT request_id) AS requests
   FROM lookup_answers WHERE found GROUP BY ALL
 )
 SELECT * FROM (
