@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.text import strip_ws
+from hearth.functions.timeparts import utc_date
 from hearth.operators.serving import dedupe_requests, one_record_per_zip
 
 LOG_COLUMNS = ["request_id", "requested_at", "received_at", "zip_text", "channel"]
@@ -46,7 +47,7 @@ def popular_zips_daily(answers: DataFrame, top: int = 10) -> DataFrame:
     """
     counts = (
         answers.where(F.col("found"))
-        .withColumn("day", F.to_date("requested_at"))
+        .withColumn("day", utc_date("requested_at"))
         .groupBy("day", "zip_text")
         .agg(F.count_distinct("request_id").alias("requests"))
     )
@@ -62,7 +63,7 @@ def approx_distinct_lookup_zips(lookups: DataFrame, rsd: float = 0.01) -> DataFr
     """Per UTC request day: exact distinct requests and a HyperLogLog++ estimate of
     distinct non-NULL ZIP texts."""
     return (
-        lookups.withColumn("day", F.to_date("requested_at"))
+        lookups.withColumn("day", utc_date("requested_at"))
         .groupBy("day")
         .agg(
             F.count_distinct("request_id").alias("requests"),

@@ -98,3 +98,19 @@ def test_exact_rank_equals_the_sorted_order(spark, sf01):
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
         idx = [r["affordability_index"] for r in rows]
         assert idx == sorted(idx, reverse=True)
+
+
+def test_days_and_hours_are_utc_in_any_session_zone(spark):
+    from hearth.functions.timeparts import utc_date, utc_hour_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([("2024-12-01T23:50:00Z",)], "t string").select(
+            F.to_timestamp("t").alias("ts")
+        )
+        row = df.select(utc_date("ts").alias("d"), F.unix_timestamp(utc_hour_start("ts")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert str(row["d"]) == "2024-12-01"
+    assert row["h"] == int(dt.datetime(2024, 12, 1, 23, 0, tzinfo=dt.timezone.utc).timestamp())
