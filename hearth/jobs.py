@@ -489,7 +489,7 @@ def lookup_miss_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exactly-once copy of the ZIP lookup log, written as a table and read back."""
     out = _out(spark, out_dir, "lookup-log")
-    requests.dedupe_request_log(_log(spark, data_dir, "zip_lookups")).write.mode("overwrite").parquet(out)
+    requests.dedupe_request_log(_log(spark, data_dir, "zip_lookups")).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -536,7 +536,7 @@ def lookup_demand_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     answers = streams.zip_lookup_answers(_stream(spark, data_dir, "zip_lookups"), view)
     q = streams.hourly_demand_batches(answers, f"{out}/table", f"{out}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return streams.latest_hourly_demand(spark, f"{out}/table")
 
 
 # -- warehouse -----------------------------------------------------------------------------------

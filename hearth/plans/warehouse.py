@@ -41,11 +41,11 @@ SOURCE_TABLES = ["state_info", "county_info", "zip_info", "hud_rent_info", "acs_
 CSV_COPIES = ["clean_income"] + TABLE_ORDER
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headed CSV with doubled quotes inside quoted values and NULL as empty; strings
     are written exactly (no trimming)."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -310,7 +310,7 @@ def top_csv_name(state: str, limit: int) -> str:
 def export_top_csv(view: DataFrame, state: str, limit: int, out_dir: str) -> DataFrame:
     """Write one non-empty top-N answer as a headed CSV in rank order.
 
-    The answer has at most ``limit`` rows, so it is written as a single part file;
+    An existing copy of the same name is not replaced; the write fails instead.  The answer has at most ``limit`` rows, so it is written as a single part file;
     returns (path, rows), or no rows (and no file) for an empty answer.
     """
     spark = view.sparkSession
@@ -319,18 +319,20 @@ def export_top_csv(view: DataFrame, state: str, limit: int, out_dir: str) -> Dat
     if rows == 0:
         return spark.createDataFrame([], "path string, rows bigint")
     path = f"{out_dir.rstrip('/')}/{top_csv_name(state, limit)}"
-    write_csv(top.coalesce(1).sortWithinPartitions("rank").select(*RECORD_COLUMNS), path)
+    write_csv(top.coalesce(1).sortWithinPartitions("rank").select(*RECORD_COLUMNS), path, mode="errorifexists")
     return spark.createDataFrame([(path, rows)], "path string, rows bigint")
 
 
 def write_ranking_csvs(answers: DataFrame, requests: DataFrame, out_dir: str) -> None:
-    """One headed CSV per request that asked for a copy and got rows, in rank order."""
+    """One headed CSV per request that asked for a copy and got rows, in rank order.
+
+    ``out_dir`` must not exist yet; nothing already there is replaced."""
     wanted = requests.where(F.col("write_csv")).select("request_id").distinct()
     copies = answers.join(wanted, "request_id", "left_semi")
     (
         copies.repartition("request_id")
         .sortWithinPartitions("request_id", "rank")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("request_id")
         .option("header", True)
         .option("escape", '"')

@@ -6,16 +6,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write their tables below.
 
-    Jobs that persist tables or cut lineage write below it, so every executor sees
-    the same files.  There is deliberately no local fallback.
+    ``spark.checkpoint.dir`` when set, else the session's ``spark.sql.warehouse.dir``
+    (where Spark itself keeps managed tables), so every executor sees the same
+    files.  There is deliberately no machine-local temporary fallback.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        d = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not d:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return d.rstrip("/")
 
 
