@@ -27,11 +27,13 @@ class Inputs:
     income_responses: DataFrame
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> "Inputs":
+    def from_dir(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet") -> "Inputs":
+        """Read the three raw inputs stored under ``data_dir`` as ``<name>.<fmt>``
+        (Parquet, or headed CSV read entirely as text)."""
         return cls(
-            raw.read_table(spark, data_dir, "home_values"),
-            raw.read_table(spark, data_dir, "fair_market_rents"),
-            raw.read_table(spark, data_dir, "income_responses"),
+            raw.read_table(spark, data_dir, "home_values", fmt),
+            raw.read_table(spark, data_dir, "fair_market_rents", fmt),
+            raw.read_table(spark, data_dir, "income_responses", fmt),
         )
 
 
@@ -149,5 +151,6 @@ def build_from_dir(
     data_dir: str,
     options: ScoringOptions = DEFAULT_OPTIONS,
     period: str | None = None,
+    fmt: str = "parquet",
 ) -> Build:
-    return Build(Inputs.from_dir(spark, data_dir), options, period)
+    return Build(Inputs.from_dir(spark, data_dir, fmt), options, period)

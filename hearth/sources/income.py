@@ -16,6 +16,8 @@ _BODY_TYPE = "array<array<string>>"
 
 
 def _decoded(responses: DataFrame) -> DataFrame:
+    # Responses read from text files carry the status as text.
+    responses = responses.withColumn("status", F.col("status").try_cast("int"))
     doc = F.from_json(F.col("body"), _BODY_TYPE)
     header = F.get(F.col("_doc"), 0)
     has_fields = F.lit(True)
@@ -41,7 +43,12 @@ def income_quarantine(responses: DataFrame) -> DataFrame:
     return (
         _decoded(responses)
         .where(F.col("reason").isNotNull())
-        .select("response_id", "fetched_at", "status", "reason")
+        .select(
+            F.col("response_id").cast("bigint").alias("response_id"),
+            F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+            "status",
+            "reason",
+        )
     )
 
 
