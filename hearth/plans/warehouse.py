@@ -205,6 +205,17 @@ def run_concurrently(actions: list) -> None:
             f.result()
 
 
+def materialize_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialise independent frames as concurrent jobs."""
+    out: dict[str, DataFrame] = {}
+
+    def one(name: str) -> None:
+        out[name] = materialize(frames[name])
+
+    run_concurrently([lambda n=n: one(n) for n in frames])
+    return {n: out[n] for n in frames}
+
+
 def _tables(t: dict[str, DataFrame]) -> model.Tables:
     return model.Tables(**{k: t[k] for k in SOURCE_TABLES})
 
@@ -241,7 +252,7 @@ def rebuild(build: Build, store: WarehouseStore, export_csv: bool = True) -> Dat
     # Each source table is computed once into the checkpoint folder; the key check
     # and the write both read that copy, and nothing enters the warehouse until every
     # key has passed.
-    sources = {t: materialize(build.table(t)) for t in SOURCE_TABLES}
+    sources = materialize_all({t: build.table(t) for t in SOURCE_TABLES})
     check_all_keys(sources)
     run_id = store.begin()
     run_concurrently(
@@ -349,7 +360,7 @@ def load_source_tables(build: Build, store: WarehouseStore) -> DataFrame:
     run is committed only after all five tables and their CSV copies exist.
     Returns table_name and row_count of the five tables.
     """
-    sources = {t: materialize(build.table(t)) for t in SOURCE_TABLES}
+    sources = materialize_all({t: build.table(t) for t in SOURCE_TABLES})
     check_all_keys(sources)
     run_id = store.begin()
     run_concurrently(
