@@ -30,7 +30,8 @@ from hearth.sources.income import parse_income_payloads as parse_payloads
 from hearth.streaming import requests as streams
 
 
-def _out(spark: SparkSession, out_dir: str | None, what: str) -> str:
+def output_dir(spark: SparkSession, out_dir: str | None, what: str) -> str:
+    """``out_dir`` if given, else a fresh folder below the shared folder."""
     if out_dir:
         return out_dir.rstrip("/")
     return f"{shared_dir(spark)}/hearth-{what}-{uuid.uuid4().hex[:12]}"
@@ -449,7 +450,7 @@ def export_top_csv(
     if state is None:
         view = materialize(view)
         state = most_requested_state(spark, data_dir, view) or ""
-    return warehouse.export_top_csv(view, state, limit, _out(spark, out_dir, "top-csv"))
+    return warehouse.export_top_csv(view, state, limit, output_dir(spark, out_dir, "top-csv"))
 
 
 def answer_zip_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +467,7 @@ def answer_ranking_requests(
     reqs = _log(spark, data_dir, "ranking_requests")
     answers = serving.answer_ranking_requests(reqs, view)
     if write_copies:
-        warehouse.write_ranking_csvs(answers, reqs, _out(spark, csv_dir, "ranking-csv"))
+        warehouse.write_ranking_csvs(answers, reqs, output_dir(spark, csv_dir, "ranking-csv"))
     return answers
 
 
@@ -488,7 +489,7 @@ def lookup_miss_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exactly-once copy of the ZIP lookup log, written as a table and read back."""
-    out = _out(spark, out_dir, "lookup-log")
+    out = output_dir(spark, out_dir, "lookup-log")
     requests.dedupe_request_log(_log(spark, data_dir, "zip_lookups")).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
@@ -511,7 +512,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_zip_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answers written continuously to a table; runs until the log is drained."""
-    out = _out(spark, out_dir, "lookup-answers")
+    out = output_dir(spark, out_dir, "lookup-answers")
     view = build_from_dir(spark, data_dir).view
     q = streams.run_to_table(
         streams.zip_lookup_answers(_stream(spark, data_dir, "zip_lookups"), view), f"{out}/table", f"{out}/_checkpoint"
@@ -521,7 +522,7 @@ def stream_zip_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_ranking_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "ranking-answers")
+    out = output_dir(spark, out_dir, "ranking-answers")
     view = build_from_dir(spark, data_dir).view
     q = streams.run_to_table(
         streams.ranking_answers(_stream(spark, data_dir, "ranking_requests"), view), f"{out}/table", f"{out}/_checkpoint"
@@ -531,7 +532,7 @@ def stream_ranking_answers(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def lookup_demand_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = _out(spark, out_dir, "lookup-demand")
+    out = output_dir(spark, out_dir, "lookup-demand")
     view = build_from_dir(spark, data_dir).view
     answers = streams.zip_lookup_answers(_stream(spark, data_dir, "zip_lookups"), view)
     q = streams.hourly_demand_batches(answers, f"{out}/table", f"{out}/_checkpoint")
@@ -544,18 +545,18 @@ def lookup_demand_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def rebuild_affordability_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full rebuild into a versioned warehouse folder; returns each table's row count."""
-    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))
     return warehouse.rebuild(build_from_dir(spark, data_dir), store)
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the five source-derived tables (checked and written) without scoring."""
-    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))
     return warehouse.load_source_tables(build_from_dir(spark, data_dir), store)
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))
     b = build_from_dir(spark, data_dir)
     warehouse.rebuild(b, store, export_csv=False)
     return warehouse.export_tables_csv(store, store.current_run(), b.income_clean)
@@ -563,7 +564,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def append_with_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each source table's rows to empty warehouse tables with the key check."""
-    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))
     b = build_from_dir(spark, data_dir)
     run_id = store.begin()
     store.reset(run_id)
@@ -591,7 +592,7 @@ def incremental_metrics_refresh(
     spark: SparkSession, data_dir: str, old_period: str = "m2024_11_30", out_dir: str | None = None
 ) -> DataFrame:
     """Warehouse built at ``old_period``, refreshed with the latest ZIP release."""
-    store = warehouse.WarehouseStore(spark, _out(spark, out_dir, "warehouse"))
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))
     warehouse.rebuild(build_from_dir(spark, data_dir, period=old_period), store, export_csv=False)
     new = build_from_dir(spark, data_dir).tables.zip_info
     incremental.apply_zip_release(store, new)
