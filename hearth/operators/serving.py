@@ -188,17 +188,24 @@ def answer_ranking_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """Ranked rows for every valid distinct request; invalid or empty answers give none.
 
     Each state is ranked once, up to the largest limit asked of it, and requests pick
-    their prefix by a join on the state with ``rank <= limit``.
+    their prefix by an equi-join on (state, rank).
     """
     req = parse_ranking_requests(requests).where(F.col("reason").isNull() & (F.col("limit") > 0))
     wanted = req.groupBy(F.col("state").alias("state_name")).agg(F.max("limit").alias("_max"))
     largest = wanted.agg(F.max("_max").alias("m")).first()["m"] or 0
     recs = records(view).join(wanted, "state_name", "inner")
-    ranked = ranked_by_state(recs, F.col("_max"), largest).drop("_max")
-    answered = req.select("request_id", F.col("state").alias("state_name"), "limit").join(
-        ranked, "state_name", "inner"
+    ranked = materialize(ranked_by_state(recs, F.col("_max"), largest).drop("_max"))
+    # Each request asks for ranks 1..min(limit, ranked rows of its state); joining on
+    # (state, rank) makes the join output exactly the answer and spreads a popular
+    # state over as many keys as it has ranks.
+    sizes = ranked.groupBy("state_name").agg(F.max("rank").alias("_rows"))
+    wants = req.select("request_id", F.col("state").alias("state_name"), "limit").join(sizes, "state_name", "inner")
+    ranks = wants.select(
+        "request_id",
+        "state_name",
+        F.explode(F.sequence(F.lit(1), F.least(F.col("limit"), F.col("_rows")))).alias("rank"),
     )
-    return answered.where(F.col("rank") <= F.col("limit")).select("request_id", *RANKED_COLUMNS)
+    return ranks.join(ranked, ["state_name", "rank"], "inner").select("request_id", *RANKED_COLUMNS)
 
 
 def zip_records_json(view: DataFrame) -> DataFrame:
