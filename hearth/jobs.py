@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hearth.operators import history, learning, quality, reports, requests, serving
 from hearth.operators.cleaning import home_value_rows, income_rows
 from hearth.operators.model import check_key
-from hearth.operators.ranking import materialize
+from hearth.session import materialize
 from hearth.operators.scoring import with_ratios
 from hearth.options import RepairFlags, ScoringOptions
 from hearth.plans import incremental, warehouse

@@ -18,10 +18,9 @@ from hearth.functions.numbers import parse_number
 from hearth.functions.text import clean_text, clean_zip, normalize_county, normalize_state
 from hearth.operators.cleaning import county_crosswalk
 from hearth.operators.model import Tables, check_key, county_side
-from hearth.operators.ranking import materialize
 from hearth.operators.scoring import RATIO_COLUMNS, tiered, with_ratios, zip_means
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
-from hearth.session import shuffle_partitions
+from hearth.session import materialize_all, shuffle_partitions
 from hearth.sources.tables import (
     HOME_VALUE_COLUMNS,
     latest_period,
@@ -93,11 +92,14 @@ def affordability_index_history(
     check_keys: bool = True,
 ) -> DataFrame:
     """Each ZIP scored at each period with that period's nationwide tiers."""
-    # Materialised once: the key check and the scoring both read the melted table.
-    zips = materialize(zip_info_by_period(home_values, rents_clean, periods, options))
+    # Materialised once, as two concurrent jobs: the key check and the scoring both
+    # read the melted table, and several branches read the small county-level side.
+    stored = materialize_all(
+        {"zips": zip_info_by_period(home_values, rents_clean, periods, options), "side": county_side(t)}
+    )
+    zips = stored["zips"]
     z = zips.select("period", "zip", "city", "fips", "median_home_value")
-    # The county-level side is small and read by several branches below.
-    side = materialize(county_side(t))
+    side = stored["side"]
     if check_keys:
         check_key(zips, "zip_info", ["period", "zip"])
         # With (period, zip) unique, a ZIP's rows at a period are exactly its county's

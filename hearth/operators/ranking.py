@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.session import materialize
+
 _MAX_BUCKETS = 512
 
 
@@ -106,19 +108,6 @@ def value_percentiles(
     return ranked.select(*by, value, (smaller_plus_half / F.col("_total")).alias(out))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in ``spark.checkpoint.dir``.
-
-    The rank reads its input three times (cut points, per-value counts, join back);
-    reading a checkpoint avoids recomputing the upstream joins each time, and the
-    files survive the loss of an executor.  Without a checkpoint folder the plan is
-    left as it is.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def with_percentile(
     df: DataFrame,
     value: str,

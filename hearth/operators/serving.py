@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hearth.functions.formatting import ranked_entry, zip_card
 from hearth.functions.text import strip_ws
-from hearth.operators.ranking import materialize, value_counts_below
+from hearth.operators.ranking import value_counts_below
+from hearth.session import materialize
 from hearth.schemas import RECORD_COLUMNS
 
 RANKED_COLUMNS = ["rank"] + RECORD_COLUMNS

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import model
 from hearth.operators.model import KeyViolation
-from hearth.operators.ranking import materialize
+from hearth.session import materialize_all, run_concurrently
 from hearth.operators.quality import (
     fips_match_stats,
     primary_key_violations,
@@ -195,27 +194,6 @@ class WarehouseStore:
         return reduce(DataFrame.unionByName, parts)
 
 
-def run_concurrently(actions: list) -> None:
-    """Run independent write jobs at the same time (Spark schedules concurrent jobs
-    from different threads), re-raising the first failure."""
-    if not actions:
-        return
-    with ThreadPoolExecutor(max_workers=min(8, len(actions))) as pool:
-        for f in [pool.submit(a) for a in actions]:
-            f.result()
-
-
-def materialize_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Materialise independent frames as concurrent jobs."""
-    out: dict[str, DataFrame] = {}
-
-    def one(name: str) -> None:
-        out[name] = materialize(frames[name])
-
-    run_concurrently([lambda n=n: one(n) for n in frames])
-    return {n: out[n] for n in frames}
-
-
 def _tables(t: dict[str, DataFrame]) -> model.Tables:
     return model.Tables(**{k: t[k] for k in SOURCE_TABLES})
 
