@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import exact, language, lines, mixing, packing, simhash
+from hearth.llm import exact, language, licenses, lines, mixing, neighbours, packing, passages, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,42 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines whose template recurs across documents."""
     docs = _table(spark, data_dir, "documents")
     return lines.without_recurring(docs).select("doc_id", "text", (F.col("n_chars") - F.length("text")).alias("chars_dropped"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the documents is not learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scores = toxicity.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: Notices whose exact places are counted on their own.
+COUNTED = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license notices: counts and places of the short exact ones, and all labels."""
+    counted = [i for i, n in enumerate(licenses.NOTICES) if n.phrase in COUNTED]
+    exact_places = F.filter("places", lambda p: p.notice.isin(counted))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p.label))), ",")
+    return licenses.scan(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(exact_places).cast("long").alias("n_base"),
+        F.array_min(F.transform(exact_places, lambda p: p.word)).alias("first_word"),
+        F.array_max(F.transform(exact_places, lambda p: p.word)).alias("last_word"),
+        labels(exact_places).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p.similarity)), F.lit(0.0)).alias("score"),
+        "places",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another."""
+    return passages.repeated(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -62,10 +62,10 @@ def slow_components_of_sorted(prints):
 
 
 def test_crowded_parts_are_divided_without_losing_links(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "GROUP_ROWS", 4)
-    texts = [f"one two three four five six {i % 30}" for i in range(60)]
-    rows = sorted(simhash.near_duplicates(documents(spark, texts), distance=12).collect(), key=lambda r: r.doc_id)
-    assert [r.component_id for r in rows] == slow_components([slow_fingerprint(t) for t in texts], 12)
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 10)
+    texts = [" ".join(f"w{j}" if j != 5 * i else "edited" for j in range(300)) for i in range(40)]
+    rows = sorted(simhash.near_duplicates(documents(spark, texts)).collect(), key=lambda r: r.doc_id)
+    assert [r.component_id for r in rows] == slow_components([slow_fingerprint(t) for t in texts], 3)
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
