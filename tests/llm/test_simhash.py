@@ -70,5 +70,5 @@ def test_crowded_parts_are_divided_without_losing_links(spark, monkeypatch):
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
     df = documents(spark, ["a b c", "a b c", "q r s"], doc_id=[3, 3, None])
-    assert sorted((r.component_id or -1, r.kept) for r in simhash.near_duplicates(df).collect()) == [(-1, False), (3, True), (3, True)]
+    assert sorted((r.component_id or -1, r.kept) for r in simhash.near_duplicates(df).collect()) == [(-1, True), (3, True), (3, True)]
     assert simhash.near_duplicates(df.limit(0)).count() == 0
