@@ -75,12 +75,13 @@ def clean_zip(c: Column | str, pad_zip: bool = False, null_text: bool = False) -
     """ZIP text as the warehouse stores it.
 
     By default an all-digit ZIP loses its leading zeros ('01001' -> '1001', '000' -> '0'),
-    the way a numeric read of the column renders it.  ``pad_zip`` keeps five digits.
+    the way a numeric read of the column renders it.  ``pad_zip`` pads to five digits
+    instead and keeps longer ZIPs as they are.
     """
     s = strip_ws(c)
     digits = s.rlike(ASCII_DIGITS)
     if pad_zip:
-        fixed = zfill(F.regexp_replace(s, r"^0+(?=.)", ""), 5)
+        fixed = zfill(s, 5)
     else:
         fixed = F.regexp_replace(s, r"^0+(?=.)", "")
     return _missing(F.when(digits, fixed).otherwise(s), null_text)

@@ -23,7 +23,7 @@ from hearth.operators.scoring import with_ratios
 from hearth.options import RepairFlags, ScoringOptions
 from hearth.plans import incremental, warehouse
 from hearth.plans.build import Build, Inputs, build_from_dir
-from hearth.schemas import RECORD_COLUMNS, TABLE_ORDER
+from hearth.schemas import RECORD_COLUMNS, TABLE_ORDER, VIEW_NAME
 from hearth.session import shared_dir
 from hearth.sources import tables as raw
 from hearth.sources.income import parse_income_payloads as parse_payloads
@@ -189,24 +189,36 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- tables and scoring ------------------------------------------------------------------------
 
 
-def load_state_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_from_dir(spark, data_dir).tables.state_info
+def _load(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
+    """Write one warehouse table and its CSV copy into a fresh folder, and read the table back.
 
+    Fails before anything is written if a key would repeat.
+    """
+    rows = check_key(materialize(build_from_dir(spark, data_dir).table(table)), table)
+    folder = f"{output_dir(spark, out_dir, 'table')}/{table}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{folder}/table")
+    warehouse.write_csv(rows, f"{folder}/{table}.csv", mode="errorifexists")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
-def load_county_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_from_dir(spark, data_dir).tables.county_info
 
+def load_state_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _load(spark, data_dir, "state_info", out_dir)
 
-def load_zip_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_from_dir(spark, data_dir).tables.zip_info
 
+def load_county_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _load(spark, data_dir, "county_info", out_dir)
 
-def load_hud_rent_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_from_dir(spark, data_dir).tables.hud_rent_info
 
+def load_zip_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _load(spark, data_dir, "zip_info", out_dir)
 
-def load_acs_income_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_from_dir(spark, data_dir).tables.acs_income_info
+
+def load_hud_rent_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _load(spark, data_dir, "hud_rent_info", out_dir)
+
+
+def load_acs_income_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _load(spark, data_dir, "acs_income_info", out_dir)
 
 
 def metrics_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +232,10 @@ def score_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compute_affordability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scored, nationally tiered row per ZIP."""
-    return build_from_dir(spark, data_dir).metrics
+    """One scored, nationally tiered row per ZIP; fails if a ZIP has two records."""
+    b = build_from_dir(spark, data_dir)
+    check_key(b.tables.zip_info, "zip_info")
+    return b.metrics
 
 
 def score_with_options(
@@ -252,8 +266,11 @@ def score_with_repair_flags(spark: SparkSession, data_dir: str, repairs: RepairF
 
 
 def affordability_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-column affordability view."""
-    return build_from_dir(spark, data_dir).view
+    """Replace the session's ten-column affordability view and return its rows."""
+    b = build_from_dir(spark, data_dir)
+    check_key(b.tables.zip_info, "zip_info")
+    b.view.createOrReplaceTempView(VIEW_NAME)
+    return spark.table(VIEW_NAME)
 
 
 def top_overall_rows(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
@@ -506,8 +523,12 @@ def approx_distinct_lookup_zips(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = _log(spark, data_dir, name).schema
-    return streams.read_log_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    """A request log as a stream, whether it is stored as one file or as a folder of part files."""
+    log = _log(spark, data_dir, name)
+    folder = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if any(f"/{name}.parquet/" in file for file in log.inputFiles()):
+        return streams.read_log_stream(spark, folder, log.schema)
+    return streams.read_log_stream(spark, data_dir, log.schema, file_glob=f"{name}.parquet")
 
 
 def stream_zip_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

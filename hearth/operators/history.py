@@ -11,7 +11,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import parse_number
@@ -170,7 +170,7 @@ def forecast_next_month(
     if not periods:
         raise ValueError("home values have no period column of the form mYYYY_MM_DD")
     last = through or periods[-1]
-    used = [p for p in periods if p <= last][-window:]
+    used = [p for p in periods if p <= last]
     index = {p: i for i, p in enumerate(used)}
     long = melt_periods(
         hv.select(clean_zip("regionname").alias("zip"), *[F.col(f"`{p}`") for p in used]), ["zip"], used
@@ -182,6 +182,8 @@ def forecast_next_month(
         .distinct()
         .withColumn("x", pos.cast("double"))
     )
+    newest = Window.partitionBy("zip").orderBy(F.col("x").desc())
+    points = points.withColumn("_age", F.dense_rank().over(newest)).where(F.col("_age") <= window)
     fit = points.groupBy("zip").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("x").alias("sx"),

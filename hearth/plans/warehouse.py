@@ -200,10 +200,11 @@ def _tables(t: dict[str, DataFrame]) -> model.Tables:
 
 def check_all_keys(candidates: dict[str, DataFrame]) -> None:
     """One job over every table's candidate rows; fail naming each table whose key repeats."""
-    found = primary_key_violations(candidates).limit(50).collect()
-    if found:
-        tables = sorted({r["table_name"] for r in found})
-        sample = "; ".join(f"{r['table_name']}: {r['key_value']} x{r['rows']}" for r in found[:10])
+    violations = primary_key_violations(candidates)
+    tables = sorted(r["table_name"] for r in violations.select("table_name").distinct().collect())
+    if tables:
+        found = violations.limit(10).collect()
+        sample = "; ".join(f"{r['table_name']}: {r['key_value']} x{r['rows']}" for r in found)
         raise KeyViolation(f"primary key would repeat in {', '.join(tables)}: {sample}")
 
 

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from hearth.sources.tables import INCOME_FIELDS
 
-_BODY_TYPE = "array<array<string>>"
+_BODY_TYPE = "array<array<array<string>>>"
 
 
 def _decoded(responses: DataFrame) -> DataFrame:
     # Responses read from text files carry the status as text.
     responses = responses.withColumn("status", F.col("status").try_cast("int"))
-    doc = F.from_json(F.col("body"), _BODY_TYPE)
+    # Read as the only element of an outer array: text after the body's end is then an error.
+    outer = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _BODY_TYPE)
+    body = F.get(outer, 0)
+    doc = F.when((F.size(outer) == 1) & ~F.exists(body, lambda row: row.isNull()), body)
     header = F.get(F.col("_doc"), 0)
     has_fields = F.lit(True)
     for name in INCOME_FIELDS:

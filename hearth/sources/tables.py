@@ -31,9 +31,10 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV with every column as nullable text.
 
     Quotes may be doubled inside quoted values; headers are matched to the data by
-    name (not position) across files.
+    name (not position) across files.  A month column headed by its date, such as
+    ``2024-12-31``, gets the name it has in Parquet tables.
     """
-    return (
+    table = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
@@ -41,6 +42,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .csv(path)
     )
+    return table.toDF(*[re.sub(r"^\s*(\d{4})-(\d{2})-(\d{2})\s*$", r"m\1_\2_\3", c) for c in table.columns])
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
