@@ -15,7 +15,7 @@ from hearth.session import shuffle_partitions
 #: Rows that a driver-side list or a broadcast table may have; larger ones are shuffled.
 BROADCAST_ROWS = 200_000
 #: Text bytes that a task turns into words at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -71,6 +71,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
             stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the worker lives on between tasks
 
 
 def split_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

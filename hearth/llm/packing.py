@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from hearth.llm.common import split_words, text_slices
 
 #: Distinct words whose tokens a worker remembers.
-WORDS = 1_000_000
+WORDS = 300_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
