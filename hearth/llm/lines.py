@@ -17,7 +17,9 @@ def _tokens(line: Column) -> Column:
 
 def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
     """Every line of enough words, with the ``leaf`` that it reaches in the template tree."""
-    numbered = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    # Hashed before the texts are split: beside the split, each line would hash its whole text again.
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    numbered = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return (
         numbered.withColumn("tokens", _tokens(F.col("line")))
         .filter(F.size("tokens") >= least_tokens)
