@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from hearth.llm.common import cut, decided, join_groups, small_or_shuffled, with_decision
 
-SPACE = " \t\x0b\x0c\r"
+#: White space inside a line that is not just one blank.
+WIDE_SPACE = r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+"
 
 
-def _tokens(line: Column) -> Column:
-    """The words of a line; digits, which vary from one use of a line to the next, read as 0."""
-    return F.split(F.btrim(F.regexp_replace(line, "[0-9]+", "0"), F.lit(SPACE)), r"[ \t\x0B\f\r]+")
+def _plain(text: Column) -> Column:
+    """``text`` with one blank between words; digits, which vary from one use of a line to the next, read as 0."""
+    return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0"), WIDE_SPACE, " ")
 
 
 def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
     """Every line of enough words, with the ``leaf`` that it reaches in the template tree."""
-    # Hashed before the texts are split: beside the split, each line would hash its whole text again.
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    numbered = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    # Hashed and made plain before the texts are split: one pass over each text, not one per line.
+    plain = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _plain(F.col("text")).alias("plain"))
+    numbered = plain.select("doc_id", "text_hash", F.posexplode(F.split("plain", "\n")).alias("at", "line"))
+    line = F.trim("line")
+    # A line of n words has n - 1 blanks; looking for them is cheaper than splitting short lines.
     return (
-        numbered.withColumn("tokens", _tokens(F.col("line")))
-        .filter(F.size("tokens") >= least_tokens)
+        numbered.filter(F.substring_index(line, " ", max(least_tokens - 1, 0)) != line)
+        .withColumn("tokens", F.split(line, " "))
         .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
         .withColumn("wording", F.xxhash64("tokens"))
     )
