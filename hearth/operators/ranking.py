@@ -8,7 +8,7 @@ A plain ``Window.orderBy`` would move every row to one task.  Instead:
    third of the rows becomes one row before the shuffle);
 2. a few cut points from ``approxQuantile`` over the distinct values split the value
    range into buckets of similar size; the cut points only steer balance, never the
-   answer, and are embedded as literals so every branch of the plan agrees;
+   answer, and are fixed before the plan is built, so that every branch of it agrees;
 3. per-bucket totals (one row per bucket) give each bucket's offset;
 4. inside a bucket, a window ordered by value adds up the smaller counts;
 5. the per-value percentile is joined back to the rows on the value.
@@ -18,34 +18,24 @@ With ``by`` columns the rank is computed independently within each group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.session import materialize
+from hearth.session import materialize, shuffle_partitions
 
-_MAX_BUCKETS = 512
 
-
-def _bucket_of(v: Column, cuts: list[float], lo: int, hi: int) -> Column:
-    """Number of cut points <= v, as a balanced tree of comparisons with literals."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v < F.lit(cuts[mid]), _bucket_of(v, cuts, lo, mid)).otherwise(
-        _bucket_of(v, cuts, mid + 1, hi)
-    )
-
-
-def bucket_of(v: Column, cuts: Sequence[float]) -> Column:
-    cuts = sorted(set(float(c) for c in cuts))
-    return _bucket_of(v, cuts, 0, len(cuts))
-
-
-def default_buckets(df: DataFrame) -> int:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, _MAX_BUCKETS))
+def with_bucket(df: DataFrame, column: str, cuts: Sequence[float], out: str = "_b") -> DataFrame:
+    """``df`` with the number of cut points that are not above ``column``."""
+    inner = sorted({float(c) for c in cuts if math.isfinite(c)})
+    if not inner:
+        return df.withColumn(out, F.lit(0))
+    splits = [-math.inf, *inner, math.inf]
+    found = Bucketizer(splits=splits, inputCol=column, outputCol=out, handleInvalid="keep").transform(df)
+    return found.withColumn(out, F.col(out).cast("int"))
 
 
 def cut_points(values: DataFrame, column: str, buckets: int) -> list[float]:
@@ -68,9 +58,8 @@ def value_counts_below(
     by = list(by)
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    nb = default_buckets(df) if buckets is None else max(1, min(buckets, _MAX_BUCKETS))
-    cuts = cut_points(counts, value, nb)
-    counts = counts.withColumn("_b", bucket_of(v, cuts))
+    cuts = cut_points(counts, value, buckets or shuffle_partitions(df.sparkSession))
+    counts = with_bucket(counts, value, cuts)
 
     totals = counts.groupBy(*by, "_b").agg(F.sum("_n").alias("_bn"))
     group = Window.partitionBy(*by)

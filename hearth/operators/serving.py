@@ -12,7 +12,8 @@ from hearth.session import materialize
 from hearth.schemas import RECORD_COLUMNS
 
 RANKED_COLUMNS = ["rank"] + RECORD_COLUMNS
-_RANK_SALTS = 32
+#: Ranks that a ranking request is joined with at a time.
+RANK_BLOCK = 50
 
 
 def records(view: DataFrame) -> DataFrame:
@@ -64,20 +65,14 @@ def top_affordable_zips(
 ) -> DataFrame:
     """The first ``limit`` view rows of one state, highest index first, with rank 1..N.
 
-    The sort and limit fuse into a per-partition top-N followed by one merge of at
-    most N rows per partition; the rank is numbered over those N rows.
+    Any limit is answered alike: ranks are computed over all partitions, so a long
+    answer never passes through a single task.
     """
     n = check_limit(limit)
     rows = records(view).where(state_filter(state, fold_case))
     if n == 0:
         return rows.limit(0).select(F.lit(1).alias("rank"), *RECORD_COLUMNS)
-    top = rows.orderBy(*rank_order()).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*rank_order())).alias("rank"), *RECORD_COLUMNS
-    )
-
-
-SMALL_LIMIT = 1000
+    return ranked_by_state(rows, n).select(*RANKED_COLUMNS).orderBy("rank")
 
 
 def exact_rank_by_state(view_records: DataFrame) -> DataFrame:
@@ -102,29 +97,24 @@ def exact_rank_by_state(view_records: DataFrame) -> DataFrame:
     return ranked.select(*cols).unionByName(tail.select(*cols))
 
 
-def ranked_by_state(view_records: DataFrame, limit: Column | int, largest: int | None = None) -> DataFrame:
-    """Rank each state's rows and keep ranks up to ``limit`` (a literal or a column).
+def ranked_by_state(view_records: DataFrame, limit: Column | int) -> DataFrame:
+    """Each state's rows with ranks up to ``limit`` (a number or a column)."""
+    return exact_rank_by_state(view_records).where(F.col("rank") <= (F.lit(limit) if isinstance(limit, int) else limit))
+
 
-    For limits up to SMALL_LIMIT two rounds keep a very large state off a single
-    task: first the top rows within (state, salt) slices, then the final rank within
-    the state over at most slices x limit candidates.  Larger limits (``largest`` is
-    the biggest one a column limit takes) use the exact distributed rank.
+def pick_ranks(valid: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The ranked rows that each valid request asks for.
+
+    Requests and rows meet on (state, block of ranks), so a request reads no more of
+    its state than it asks for, and a popular state is spread over its blocks.
     """
-    biggest = limit if isinstance(limit, int) else largest
-    if biggest is None or biggest > SMALL_LIMIT:
-        lim = F.lit(limit) if isinstance(limit, int) else limit
-        return exact_rank_by_state(view_records).where(F.col("rank") <= lim)
-    lim = F.lit(limit) if isinstance(limit, int) else limit
-    salt = F.pmod(F.xxhash64("zip"), F.lit(_RANK_SALTS))
-    sliced = view_records.withColumn("_salt", salt)
-    first = Window.partitionBy("state_name", "_salt").orderBy(*rank_order())
-    candidates = sliced.withColumn("_r1", F.row_number().over(first)).where(F.col("_r1") <= lim)
-    final = Window.partitionBy("state_name").orderBy(*rank_order())
-    return (
-        candidates.withColumn("rank", F.row_number().over(final))
-        .where(F.col("rank") <= lim)
-        .drop("_salt", "_r1")
-    )
+    ranked = ranked.withColumn("block", F.floor((F.col("rank") - 1) / RANK_BLOCK))
+    last_blocks = ranked.groupBy("state_name").agg(F.max("block").alias("last_block"))
+    asked = valid.select("request_id", F.col("state").alias("state_name"), "limit").join(last_blocks, "state_name")
+    last = F.least("last_block", F.floor((F.col("limit") - 1) / RANK_BLOCK))
+    blocks = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).drop("last_block")
+    answered = blocks.join(ranked, ["state_name", "block"], "inner")
+    return answered.where(F.col("rank") <= F.col("limit")).select("request_id", *RANKED_COLUMNS)
 
 
 def top_affordable_zips_all_states(view: DataFrame, limit: int = 10) -> DataFrame:
@@ -164,9 +154,8 @@ def parse_ranking_requests(requests: DataFrame) -> DataFrame:
     req = dedupe_requests(requests)
     limit_txt = strip_ws("limit_text")
     digits = limit_txt.rlike(DIGITS)
-    # Longer digit strings than any table can hold behave like "everything".
-    big = F.length(F.regexp_replace(limit_txt, "^0+(?=.)", "")) > 9
-    limit_value = F.when(digits, F.when(big, F.lit(2_000_000_000)).otherwise(limit_txt.cast("int")))
+    # A number too long for a bigint asks for more rows than any table holds.
+    limit_value = F.when(digits, F.coalesce(limit_txt.try_cast("bigint"), F.lit(2**63 - 1)))
     reason = (
         F.when(F.col("limit_text").isNull(), F.lit("limit_missing"))
         .when(~digits, F.lit("limit_not_a_whole_number"))
@@ -188,25 +177,12 @@ def parse_ranking_requests(requests: DataFrame) -> DataFrame:
 def answer_ranking_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """Ranked rows for every valid distinct request; invalid or empty answers give none.
 
-    Each state is ranked once, up to the largest limit asked of it, and requests pick
-    their prefix by an equi-join on (state, rank).
+    Each state is ranked once, up to the largest limit asked of it.
     """
     req = parse_ranking_requests(requests).where(F.col("reason").isNull() & (F.col("limit") > 0))
     wanted = req.groupBy(F.col("state").alias("state_name")).agg(F.max("limit").alias("_max"))
-    largest = wanted.agg(F.max("_max").alias("m")).first()["m"] or 0
     recs = records(view).join(wanted, "state_name", "inner")
-    ranked = materialize(ranked_by_state(recs, F.col("_max"), largest).drop("_max"))
-    # Each request asks for ranks 1..min(limit, ranked rows of its state); joining on
-    # (state, rank) makes the join output exactly the answer and spreads a popular
-    # state over as many keys as it has ranks.
-    sizes = ranked.groupBy("state_name").agg(F.max("rank").alias("_rows"))
-    wants = req.select("request_id", F.col("state").alias("state_name"), "limit").join(sizes, "state_name", "inner")
-    ranks = wants.select(
-        "request_id",
-        "state_name",
-        F.explode(F.sequence(F.lit(1), F.least(F.col("limit"), F.col("_rows")))).alias("rank"),
-    )
-    return ranks.join(ranked, ["state_name", "rank"], "inner").select("request_id", *RANKED_COLUMNS)
+    return pick_ranks(req, materialize(ranked_by_state(recs, F.col("_max")).drop("_max")))
 
 
 def zip_records_json(view: DataFrame) -> DataFrame:
