@@ -37,6 +37,23 @@ def output_dir(spark: SparkSession, out_dir: str | None, what: str) -> str:
     return f"{shared_dir(spark)}/hearth-{what}-{uuid.uuid4().hex[:12]}"
 
 
+def _store(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write ``rows`` as a table with a CSV copy into a fresh folder, and read the table back."""
+    spark = rows.sparkSession
+    folder = f"{output_dir(spark, out_dir, 'table')}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{folder}/table")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/table")
+    warehouse.write_csv(stored, f"{folder}/{name}.csv", mode="errorifexists")
+    return stored
+
+
+def _view(spark: SparkSession, data_dir: str, warehouse_dir: str | None, repairs: RepairFlags | None = None) -> DataFrame:
+    """The affordability view of a stored warehouse, or else scored from the raw inputs."""
+    if warehouse_dir:
+        return warehouse.WarehouseStore(spark, warehouse_dir).publish_view()
+    return build_from_dir(spark, data_dir, ScoringOptions(repairs=repairs or RepairFlags())).view
+
+
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return raw.read_table(spark, data_dir, name)
 
@@ -69,9 +86,9 @@ def income_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_dir(spark, data_dir).quarantine
 
 
-def clean_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct cleaned county income rows."""
-    return build_from_dir(spark, data_dir).income_clean
+def clean_income(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct cleaned county income rows, stored with a CSV copy."""
+    return _store(build_from_dir(spark, data_dir).income_clean, "clean_income", out_dir)
 
 
 # -- audits -------------------------------------------------------------------------------
@@ -190,15 +207,8 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
-    """Write one warehouse table and its CSV copy into a fresh folder, and read the table back.
-
-    Fails before anything is written if a key would repeat.
-    """
-    rows = check_key(materialize(build_from_dir(spark, data_dir).table(table)), table)
-    folder = f"{output_dir(spark, out_dir, 'table')}/{table}-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(f"{folder}/table")
-    warehouse.write_csv(rows, f"{folder}/{table}.csv", mode="errorifexists")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/table")
+    """Store one warehouse table; fails before anything is written if a key would repeat."""
+    return _store(check_key(materialize(build_from_dir(spark, data_dir).table(table)), table), table, out_dir)
 
 
 def load_state_info(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -417,10 +427,12 @@ def most_requested_state(spark: SparkSession, data_dir: str, view: DataFrame) ->
     return row["state_name"] if row else None
 
 
-def lookup_zip(spark: SparkSession, data_dir: str, zip_text: str | None = None) -> DataFrame:
+def lookup_zip(
+    spark: SparkSession, data_dir: str, zip_text: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The affordability record of one ZIP, or no rows; by default the ZIP the
-    lookup log asks for most."""
-    view = build_from_dir(spark, data_dir).view
+    lookup log asks for most.  With ``warehouse_dir``, only stored tables are read."""
+    view = _view(spark, data_dir, warehouse_dir)
     if zip_text is None:
         view = materialize(view)
         zip_text = most_requested_zip(spark, data_dir, view) or ""
@@ -428,15 +440,28 @@ def lookup_zip(spark: SparkSession, data_dir: str, zip_text: str | None = None)
 
 
 def top_affordable_zips(
-    spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    state: str | None = None,
+    limit: int = 10,
+    out_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    repairs: RepairFlags | None = None,
 ) -> DataFrame:
     """The first ``limit`` rows of one state by affordability index; by default the
-    state the ranking log asks for most."""
-    view = build_from_dir(spark, data_dir).view
+    state the ranking log asks for most.
+
+    An answer with rows is also written as a CSV, into a fresh folder below ``out_dir``.
+    With ``warehouse_dir``, only stored tables are read.
+    """
+    view = _view(spark, data_dir, warehouse_dir, repairs)
     if state is None:
         view = materialize(view)
         state = most_requested_state(spark, data_dir, view) or ""
-    return serving.top_affordable_zips(view, state, limit)
+    fold_case = repairs is not None and repairs.fold_state_case
+    top = materialize(serving.top_affordable_zips(view, state, limit, fold_case))
+    warehouse.write_top_csv(top, state, limit, f"{output_dir(spark, out_dir, 'top-csv')}/{uuid.uuid4().hex[:12]}")
+    return top
 
 
 def top_affordable_zips_all_states(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -475,16 +500,12 @@ def answer_zip_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_zip_lookups(_log(spark, data_dir, "zip_lookups"), view)
 
 
-def answer_ranking_requests(
-    spark: SparkSession, data_dir: str, csv_dir: str | None = None, write_copies: bool = False
-) -> DataFrame:
-    """Ranked answers of every valid request; with ``write_copies`` also one CSV per
-    request that asked for it."""
+def answer_ranking_requests(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Ranked answers of every valid request, and one CSV per request that asked for it."""
     view = build_from_dir(spark, data_dir).view
     reqs = _log(spark, data_dir, "ranking_requests")
     answers = serving.answer_ranking_requests(reqs, view)
-    if write_copies:
-        warehouse.write_ranking_csvs(answers, reqs, output_dir(spark, csv_dir, "ranking-csv"))
+    warehouse.write_ranking_csvs(answers, reqs, output_dir(spark, csv_dir, "ranking-csv"))
     return answers
 
 
@@ -594,19 +615,20 @@ def append_with_key_check(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def upsert_zip_info_from_release(
-    spark: SparkSession, data_dir: str, old_period: str = "m2024_11_30"
+    spark: SparkSession, data_dir: str, old_period: str = "m2024_11_30", out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the latest release into a ZIP table built at ``old_period``."""
+    """Merge the latest release into a ZIP table built at ``old_period``, and store the result."""
     old = build_from_dir(spark, data_dir, period=old_period).tables.zip_info
     new = build_from_dir(spark, data_dir).tables.zip_info
-    merged = incremental.upsert_zip_info(old, new)
-    return check_key(merged, "zip_info")
+    merged = materialize(incremental.upsert_zip_info(old, new))
+    return _store(check_key(merged, "zip_info"), "zip_info", out_dir)
 
 
-def merge_income_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_income_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest income of each county over all saved responses, stored as a table."""
     b = build_from_dir(spark, data_dir)
     traced = income_rows(parse_payloads(b.inputs.income_responses, keep=("fetched_at",)), b.options)
-    return incremental.merge_income(traced)
+    return _store(incremental.merge_income(traced), "acs_income_info", out_dir)
 
 
 def incremental_metrics_refresh(

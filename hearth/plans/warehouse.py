@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import model
 from hearth.operators.model import KeyViolation
-from hearth.session import materialize_all, run_concurrently
+from hearth.session import materialize, materialize_all, run_concurrently
 from hearth.operators.quality import (
     fips_match_stats,
     primary_key_violations,
@@ -298,13 +298,17 @@ def top_csv_name(state: str, limit: int) -> str:
 
 
 def export_top_csv(view: DataFrame, state: str, limit: int, out_dir: str) -> DataFrame:
+    """Answer a top-N request and write the answer with :func:`write_top_csv`."""
+    return write_top_csv(materialize(top_affordable_zips(view, state, limit)), state, limit, out_dir)
+
+
+def write_top_csv(top: DataFrame, state: str, limit: int, out_dir: str) -> DataFrame:
     """Write one non-empty top-N answer as a headed CSV in rank order.
 
-    An existing copy of the same name is not replaced; the write fails instead.  The answer has at most ``limit`` rows, so it is written as a single part file;
-    returns (path, rows), or no rows (and no file) for an empty answer.
+    An existing copy of the same name is not replaced; the write fails instead.  The
+    answer has at most ``limit`` rows, so it is written as a single part file; returns (path, rows), or no rows (and no file) for an empty answer.
     """
-    spark = view.sparkSession
-    top = top_affordable_zips(view, state, limit)
+    spark = top.sparkSession
     rows = top.count()
     if rows == 0:
         return spark.createDataFrame([], "path string, rows bigint")

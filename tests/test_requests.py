@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearth import jobs
@@ -90,9 +91,10 @@ def test_exact_rank_equals_the_sorted_order(spark, sf01):
 
     recs = serving.records(build_from_dir(spark, sf01).view)
     exact = serving.exact_rank_by_state(recs).collect()
-    small = serving.ranked_by_state(recs, 1000).collect()
+    in_order = Window.partitionBy("state_name").orderBy(*serving.rank_order())
+    plain = recs.withColumn("rank", F.row_number().over(in_order)).collect()
     key = lambda r: (r["state_name"], r["rank"])
-    assert [tuple(r) for r in sorted(exact, key=key)] == [tuple(r[c] for c in exact[0].__fields__) for r in sorted(small, key=key)]
+    assert sorted(exact, key=key) == sorted(plain, key=key)
     for state in {r["state_name"] for r in exact}:
         rows = sorted((r for r in exact if r["state_name"] == state), key=lambda r: r["rank"])
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
