@@ -39,31 +39,80 @@ def _count_documents(places: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _templates(lines: DataFrame, leaves: DataFrame, similarity: float) -> DataFrame:
-    """The ``template`` of each wording in ``leaves``.
+def _patterns(wordings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per ``node`` its ``pattern``, and how many wordings (``users``) have a word that is not in it.
 
-    A leaf's template has, at each place, the word that most of its lines have there, or
-    a variable field where no word has a majority.  A wording that agrees with it in a
-    share of ``similarity`` of all places belongs to it; any other is its own template.
+    The pattern has at each place the word of most wordings, or null where no word has a majority.
+    """
+    words = wordings.select("node", F.posexplode("tokens").alias("place", "word"))
+    by_word = cut(words.groupBy("node", "place", "word").agg(F.count("*").alias("users")))
+    places = by_word.groupBy("node", "place").agg(F.max(F.struct("users", "word")).alias("top"), F.sum("users").alias("wordings"))
+    fixed = F.when(2 * F.col("top.users") > F.col("wordings"), F.col("top.word"))
+    patterns = places.groupBy("node").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("place", fixed.alias("word")))), lambda p: p.word).alias("pattern"),
+        F.first("wordings").alias("wordings"),
+    )
+    return cut(patterns), by_word.filter("users > 1")
+
+
+def _templates(lines: DataFrame, leaves: DataFrame, least_documents: int, depth: int, similarity: float) -> DataFrame:
+    """The ``template`` of each wording in ``leaves``; a leaf can hold any number of them.
+
+    The wordings of a leaf start as one node.  Its pattern is a template if at most half
+    of the words after the leading ones, or one word, are variable fields; it takes the
+    wordings that agree with a share of ``similarity`` of its fixed words.  If these are most
+    of the node, the others form the next node together; else each goes on with those that
+    share its most common word outside the pattern.  Either way the next nodes have half
+    the wordings at most, so the number of rounds grows with the logarithm of the largest leaf.
+    A wording that no template takes is its own.
     """
     leaves = small_or_shuffled(leaves.select("leaf"), leaves.count())
     wordings = cut(
-        lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "wording").agg(F.first("tokens").alias("tokens"), F.count("*").alias("uses"))
-    )
-    words = wordings.select("leaf", "uses", F.posexplode("tokens").alias("place", "word"))
-    by_word = words.groupBy("leaf", "place", "word").agg(F.sum("uses").alias("uses"))
-    places = by_word.groupBy("leaf", "place").agg(
-        F.max(F.struct("uses", "word")).alias("top"), F.sum("uses").alias("uses")
-    )
-    fixed = F.when(2 * F.col("top.uses") > F.col("uses"), F.col("top.word"))
-    patterns = places.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", fixed.alias("word")))).alias("pattern"))
-    sizes = wordings.groupBy("leaf").agg(F.count("*").alias("wordings"))
-    patterns = cut(patterns.join(sizes, "leaf"))
-    agreeing = F.size(F.filter(F.zip_with("tokens", F.col("pattern.word"), lambda a, b: a == b), lambda same: same))
-    return join_groups(wordings, patterns, ["leaf"], "wordings", wordings.count()).select(
-        "wording",
-        F.when(agreeing >= similarity * F.size("tokens"), F.col("leaf")).otherwise(F.col("wording")).alias("template"),
+        lines.join(leaves, "leaf", "left_semi")
+        .groupBy(F.col("leaf").alias("node"), "wording")
+        .agg(F.first("tokens").alias("tokens"), F.count("*").alias("uses"))
     )
+    every, found = wordings.select("wording"), None
+    fixed = F.size(F.filter("pattern", lambda word: word.isNotNull()))
+    agreeing = F.size(F.filter(F.zip_with("tokens", "pattern", lambda a, b: a == b), lambda same: same))
+    free = F.greatest(F.lit(1), F.floor((F.size("tokens") - depth) / 2))
+    fits = (F.size("tokens") - fixed <= free) & (agreeing >= similarity * fixed)
+    while True:
+        # Nodes that cannot recur as a template, or hold a single wording, are done.
+        nodes = wordings.groupBy("node").agg(F.count("*").alias("wordings"), F.sum("uses").alias("uses"))
+        nodes = cut(nodes.filter((F.col("uses") >= least_documents) & (F.col("wordings") > 1)).drop("uses"))
+        if nodes.isEmpty():
+            break
+        total = wordings.count()
+        wordings = cut(join_groups(wordings, nodes, ["node"], "wordings", total).drop("wordings"))
+        patterns, by_word = _patterns(wordings)
+        judged = cut(join_groups(wordings, patterns, ["node"], "wordings", total).withColumn("fits", fits))
+        taken = judged.groupBy("node").agg(
+            F.count("*").alias("wordings"), F.count_if("fits").alias("taken"), F.sum(F.when(F.col("fits"), F.col("uses"))).alias("uses")
+        )
+        taken = cut(taken.select("node", "wordings", "taken", (F.col("uses") >= least_documents).alias("holds")))
+        judged = cut(
+            join_groups(judged.drop("wordings"), taken, ["node"], "wordings", total)
+            .withColumn("fits", F.col("fits") & F.coalesce("holds", F.lit(False)))
+            .withColumn("most", F.coalesce("holds", F.lit(False)) & (2 * F.col("taken") >= F.col("wordings")))
+        )
+        new = judged.filter("fits").select("wording", F.xxhash64("node", F.lit("template")).alias("template"))
+        found = new if found is None else found.unionByName(new)
+        rest = judged.filter("not fits")
+        together = rest.filter("most").withColumn("node", F.xxhash64("node", F.lit("rest")))
+        apart = rest.filter("not most")
+        outside = apart.select("node", "wording", F.posexplode(F.arrays_zip("tokens", "pattern")).alias("place", "pair")).select(
+            "node", "wording", "place", F.col("pair.tokens").alias("word"), F.col("pair.pattern").alias("usual")
+        )
+        outside = cut(outside.filter(~F.col("word").eqNullSafe(F.col("usual"))).drop("usual"))
+        shared = join_groups(outside, by_word, ["node", "place", "word"], "users", outside.count())
+        chosen = shared.groupBy("wording").agg(F.max(F.struct("users", "place", "word")).alias("word"))
+        apart = apart.join(chosen, "wording").withColumn("node", F.xxhash64("node", "word.place", "word.word"))
+        columns = ["node", "wording", "tokens", "uses"]
+        wordings = cut(together.select(columns).unionByName(apart.select(columns)))
+    if found is None:
+        return every.withColumn("template", F.col("wording"))
+    return every.join(found, "wording", "left").select("wording", F.coalesce("template", "wording").alias("template"))
 
 
 def recurring(docs: DataFrame, least_documents: int, depth: int, least_tokens: int, similarity: float) -> DataFrame:
@@ -73,7 +122,7 @@ def recurring(docs: DataFrame, least_documents: int, depth: int, least_tokens: i
     places = cut(lines.select("doc_id", "text_hash", "at", "leaf", "wording"))
     leaves = cut(_count_documents(places, "leaf").filter(F.col("documents") >= least_documents))
     total = places.count()
-    templates = _templates(lines, leaves, similarity)
+    templates = _templates(lines, leaves, least_documents, depth, similarity)
     inside = join_groups(places, leaves.select("leaf", F.col("lines").alias("leaf_lines")), ["leaf"], "leaf_lines", total)
     uses = inside.groupBy("wording").agg(F.count("*").alias("uses"))
     known = cut(templates.join(uses, "wording"))
@@ -93,8 +142,8 @@ def without_recurring(
 
     Lines descend a tree of fixed depth: first by their number of words, then by each of
     their ``depth`` leading words.  Lines that end in one leaf and agree in most places
-    share a template, whose other places are variable fields; numbers always are.  The
-    template's first document, by ``doc_id``, keeps its lines, so no content is lost
+    share a template, whose other places are variable fields; numbers always are.  A leaf
+    holds as many templates as its lines show.  The template's first document, by ``doc_id``, keeps its lines, so no content is lost
     from the corpus.  Lines of fewer than ``least_tokens`` words always stay.
 
     ``docs`` has ``doc_id`` and ``text``, which is changed; other columns stay as they are.

@@ -20,5 +20,16 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert {r.text for r in lines.without_recurring(documents(spark, texts)).collect()} == set(texts)
 
 
+def test_templates_that_share_a_leaf_with_others_and_with_prose(spark):
+    names = ["anna", "bert", "carl", "dora", "emil", "fred", "gina", "hugo", "ines", "jara", "karl", "lena"]
+    recurring = [f"posted in the news by {n} at noon" for n in names] + [f"posted in the forum for {n} last night" for n in names]
+    recurring += [f"written by user {n}" for n in names]
+    prose = [" ".join(["posted in the", *(f"{chr(97 + i)}{chr(97 + k)}" for k in range(5))]) for i in range(26)] * 2
+    prose = [f"{line}{'xy'[i // 26]}" for i, line in enumerate(prose)]
+    found = {r.doc_id: r.text for r in lines.without_recurring(documents(spark, recurring + prose)).collect()}
+    assert [i for i in range(len(recurring)) if found[i]] == [0, 12, 24]
+    assert [found[len(recurring) + i] for i in range(len(prose))] == prose
+
+
 def test_empty_table(spark):
     assert lines.without_recurring(documents(spark, ["a"]).limit(0)).count() == 0
