@@ -17,8 +17,9 @@ from hearth.session import shuffle_partitions
 
 #: An odd number whose powers weigh the words of a suffix.
 BASE = 0x9E3779B97F4A7C15
-#: Suffixes with the same beginning that are sorted together at most.
-TOGETHER = 20_000
+#: The order of suffixes: those that begin alike and go on alike are neighbours.
+SORTED = ("key", "left", "context", "row", "at")
+EXTENDED = "row long, at int, left boolean, more int, key long, context binary"
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +90,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch], seed: int, window: int) -> Iter
 def _contexts(batches: Iterator[pa.RecordBatch], seed: int, reach: int) -> Iterator[pa.RecordBatch]:
     """For each suffix asked for, the hashes of the words before it (nearest first) or of those
     after its first ``seed`` words, four bytes a word."""
-    names = ["key", "left", "salt", "row", "at", "context"]
-    types = [pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+    names = ["key", "left", "row", "at", "context"]
+    types = [pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.binary()]
     for batch in text_slices(batches):
         words, begins = _word_hashes(batch["text"])
         words = words.astype(np.uint32)
@@ -98,36 +99,52 @@ def _contexts(batches: Iterator[pa.RecordBatch], seed: int, reach: int) -> Itera
         for row, begin, end, asks in zip(batch["row"].to_pylist(), begins[:-1], begins[1:], batch["asks"].to_pylist()):
             own = words[begin:end]
             for a in asks:
-                at, share = a["at"], (a["key"], a["salt"])
+                at, key = a["at"], a["key"]
                 if a["left"]:
-                    found.append((share[0], True, share[1], row, at, own[max(at - reach, 0) : at][::-1].tobytes()))
+                    found.append((key, True, row, at, own[max(at - reach, 0) : at][::-1].tobytes()))
                 if a["right"]:
-                    found.append((share[0], False, share[1], row, at, own[at + seed : at + seed + reach].tobytes()))
+                    found.append((key, False, row, at, own[at + seed : at + seed + reach].tobytes()))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
 
 
 def _extended(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """How many words each sorted suffix shares with the nearer of its neighbours."""
+    """How many words each sorted suffix shares with the nearer of its neighbours.
+
+    The first and the last suffix come with their ``key`` and ``context``, since they have
+    another neighbour in the task before or after.
+    """
+
+    def edge(batch: pa.RecordBatch, at: int) -> pa.RecordBatch:
+        own = batch.slice(at, 1)
+        columns = [own["row"], own["at"], own["left"], pa.array([0], pa.int32()), own["key"], own["context"]]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["row", "at", "left", "more", "key", "context"]
     last: tuple | None = None
+    before: pa.RecordBatch | None = None
     for batch in batches:
         if not batch.num_rows:
             continue
+        if before is None:
+            yield edge(batch, 0)
+        before = batch
         texts = batch["context"].to_pylist()
         lengths = np.array([len(t) // 4 for t in texts])
         words = np.frombuffer(b"".join(t.ljust(4 * reach, b"\0") for t in texts), np.uint32).reshape(-1, reach)
-        keys = np.stack([batch[c].cast(pa.int64()).to_numpy() for c in ("key", "left", "salt", "row", "at")], axis=1)
+        keys = np.stack([batch[c].cast(pa.int64()).to_numpy() for c in ("key", "left", "row", "at")], axis=1)
         if last is not None:
             keys, words, lengths = (np.concatenate([a, b]) for a, b in zip(last, (keys, words, lengths)))
-        same = (keys[1:, :3] == keys[:-1, :3]).all(axis=1)
+        same = (keys[1:, :2] == keys[:-1, :2]).all(axis=1)
         shared = np.minimum(np.cumprod(words[1:] == words[:-1], axis=1).sum(axis=1), np.minimum(lengths[1:], lengths[:-1]))
         shared = np.where(same, shared, 0)
         more = np.maximum(np.append(shared, 0), np.insert(shared, 0, 0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[:, 3]), pa.array(keys[:, 4].astype(np.int32)), pa.array(keys[:, 1] > 0), pa.array(more.astype(np.int32))],
-            ["row", "at", "left", "more"],
-        )
+        columns = [pa.array(keys[:, 2]), pa.array(keys[:, 3].astype(np.int32)), pa.array(keys[:, 1] > 0), pa.array(more.astype(np.int32))]
+        columns += [pa.nulls(len(keys), pa.int64()), pa.nulls(len(keys), pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names)
         last = keys[-1:], words[-1:], lengths[-1:]
+    if before is not None:
+        yield edge(before, before.num_rows - 1)
 
 
 def repeated(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -166,28 +183,35 @@ def repeated(docs: DataFrame, least_words: int = 50) -> DataFrame:
         F.max("starts").alias("left"), F.max("ends").alias("right"), F.count("*").alias("uses_here")
     )
     sides = cut(sides.filter(F.col("left") | F.col("right")))
-    salt = F.pmod(F.xxhash64("row", "at"), F.ceil(F.col("uses_here") / TOGETHER)).cast("int").alias("salt")
     asked = join_groups(shared.select("row", "at", "key"), sides, ["key"], "uses_here", shared.count())
-    asks = asked.groupBy("row").agg(F.collect_list(F.struct("at", "key", salt, "left", "right")).alias("asks"))
-    more = (
+    asks = asked.groupBy("row").agg(F.collect_list(F.struct("at", "key", "left", "right")).alias("asks"))
+    extend = partial(_extended, reach=reach)
+    # Dealt by ranges of the order itself, so that a frequent beginning fills many tasks.
+    inside = cut(
         texts.select("row", "text")
         .join(asks, "row")
-        .mapInArrow(partial(_contexts, seed=seed, reach=reach), "key long, left boolean, salt int, row long, at int, context binary")
-        .repartition(shuffle_partitions(docs.sparkSession), "key", "left", "salt")
-        .sortWithinPartitions("key", "left", "salt", "context")
-        .mapInArrow(partial(_extended, reach=reach), "row long, at int, left boolean, more int")
+        .mapInArrow(partial(_contexts, seed=seed, reach=reach), "key long, left boolean, row long, at int, context binary")
+        .repartitionByRange(shuffle_partitions(docs.sparkSession), *SORTED)
+        .sortWithinPartitions(*SORTED)
+        .mapInArrow(extend, EXTENDED)
+    )
+    # Neighbours in two tasks: the first and last suffixes of all tasks, two a task, in the same order.
+    edges = inside.filter(F.col("context").isNotNull()).select("key", "left", "row", "at", "context")
+    across = edges.repartition(1).sortWithinPartitions(*SORTED).mapInArrow(extend, EXTENDED)
+    more = (
+        inside.unionByName(across)
         .groupBy("row", "at")
         .agg(
             F.coalesce(F.max(F.when(F.col("left"), F.col("more"))), F.lit(0)).alias("before"),
             F.coalesce(F.max(F.when(~F.col("left"), F.col("more"))), F.lit(0)).alias("after"),
         )
     )
-    edges = shared.filter(F.col("starts") | F.col("ends")).dropDuplicates(["row", "at", "starts", "ends"]).join(more, ["row", "at"])
+    found = shared.filter(F.col("starts") | F.col("ends")).dropDuplicates(["row", "at", "starts", "ends"]).join(more, ["row", "at"])
     # Ends come in the order start, end, start, end; one suffix can be both.
     end = F.when(F.col("ends"), F.struct(F.col("at"), F.col("after")))
     stop = F.first(end, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
     return (
-        edges.withColumn("stop", stop)
+        found.withColumn("stop", stop)
         .filter("starts")
         .select(
             "doc_id",

@@ -56,3 +56,13 @@ def test_repeats_inside_one_document_or_row_do_not_count(spark):
     df = documents(spark, [f"{part} and {part}", "z " * 70, "z " * 70], doc_id=[1, 2, 2])
     assert passages.repeated(df).count() == 0
     assert passages.repeated(df.limit(0)).count() == 0
+
+
+def test_passages_around_a_very_frequent_beginning(spark):
+    chance = random.Random(6)
+    notice = words(chance, 25)
+    alone = [" ".join(notice + words(chance, 3)) for _ in range(45_000)]
+    pairs = [" ".join(notice + words(chance, 30)) for _ in range(30)]
+    df = documents(spark, alone + pairs + [f"{p} {i}" for i, p in enumerate(pairs)])
+    found = {r.doc_id: (r.start, r.words) for r in passages.repeated(df).collect()}
+    assert found == {45_000 + i: (0, 55) for i in range(60)}
