@@ -84,6 +84,7 @@ def _fixed_parts(prints: DataFrame, distance: int) -> DataFrame:
         done = rest if done is None else done.unionByName(rest)
         further = F.create_map(*(x for m, p in finer.items() for x in (F.lit(m), F.array(*map(F.lit, p)))))
         level = level.join(crowded, ["mask", "value"], "left_semi").withColumn("mask", F.explode(further[F.col("mask")]))
+        level = level.dropDuplicates(["mask", "print"])  # parts taken in another order can add up to the same mask
 
 
 def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,6 +156,8 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Reco
         mask, value, first = (rows[c].to_numpy() for c in ("mask", "value", "first"))
         prints = rows["print"].to_numpy().view(np.uint64)
         order = np.lexsort((prints, value, mask))
+        again = (mask[order][1:] == mask[order][:-1]) & (prints[order][1:] == prints[order][:-1])
+        order = order[np.concatenate([[True], ~again])]  # a trie holds each fingerprint once
         mask, value, first, prints = mask[order], value[order], first[order], prints[order]
         group = np.concatenate([[0], np.cumsum((mask[1:] != mask[:-1]) | (value[1:] != value[:-1]))])
         root = trie_links(group, prints, distance)

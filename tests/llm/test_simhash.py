@@ -68,6 +68,20 @@ def test_crowded_parts_are_divided_without_losing_links(spark, monkeypatch):
     assert [r.component_id for r in rows] == slow_components([slow_fingerprint(t) for t in texts], 3)
 
 
+def test_parts_reached_on_two_ways_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 10)
+    chance = random.Random(8)
+    # All agree on bits 0-31; the partners differ in one bit of each other part of the third division.
+    prints = [chance.getrandbits(31) << 32 | 0x1234567 for _ in range(60)]
+    prints += [p ^ (1 << 38 | 1 << 47 | 1 << 55) for p in prints]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(prints)], "first long, print long")
+    parts = simhash._fixed_parts(df, 3)
+    linked = parts.repartition(4, "mask", "value").sortWithinPartitions("mask", "value").mapInArrow(
+        lambda batches: simhash._links(batches, 3), "first long, print long, first2 long, print2 long"
+    )
+    assert {(i, i + 60) for i in range(60)} <= {tuple(sorted((r.first, r.first2))) for r in linked.collect()}
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     df = documents(spark, ["a b c", "a b c", "q r s"], doc_id=[3, 3, None])
     assert sorted((r.component_id or -1, r.kept) for r in simhash.near_duplicates(df).collect()) == [(-1, True), (3, True), (3, True)]
