@@ -20,13 +20,14 @@ WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b
 class Notice:
     """A short notice in lower-case words, its label, and the letter edits it allows.
 
-    A notice that is itself a name of few letters allows none, since an edit turns one
-    such name into another.
+    The word ``telling``, if any, must stand as it is, since an edit there turns the name of
+    one license into that of another.
     """
 
     label: str
     phrase: str
     edits: int
+    telling: str = ""
 
     @cached_property
     def seeds(self) -> list[tuple[int, bytes]]:
@@ -42,11 +43,11 @@ class Notice:
 
 
 NOTICES = (
-    Notice("mit", "under the mit license", 0),
+    Notice("mit", "under the mit license", 2, "mit"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 5),
-    Notice("apache-2", "apache license version 2", 0),
+    Notice("apache-2", "apache license version 2", 2, "2"),
     Notice("apache-2", "licensed under the apache license version 2", 3),
-    Notice("cc-by-nc", "cc by nc", 0),
+    Notice("cc-by-nc", "cc by nc", 1, "nc"),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
     Notice("cc-by-sa", "creative commons attribution sharealike", 3),
     Notice("gpl", "gnu general public license", 2),
@@ -85,7 +86,7 @@ def find_notices(text: str | None, notices: tuple[Notice, ...]) -> tuple[int, li
             else:
                 window = max(start - edits - 1, 0), start + len(phrase) + 2 * edits + 2
                 match = notice.pattern.search(plain, max(window[0], covered - 1, 0), window[1])
-                if not match:
+                if not match or notice.telling and notice.telling.encode() not in match.group().split():
                     continue
                 span = (*match.span(), sum(match.fuzzy_counts))
             covered = max(covered, span[1])

@@ -67,7 +67,7 @@ COUNTED = ("under the mit license", "apache license version 2", "cc by nc")
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's license notices: counts and places of the short exact ones, and all labels."""
     counted = [i for i, n in enumerate(licenses.NOTICES) if n.phrase in COUNTED]
-    exact_places = F.filter("places", lambda p: p.notice.isin(counted))
+    exact_places = F.filter("places", lambda p: p.notice.isin(counted) & (p.edits == 0))
     labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p.label))), ",")
     return licenses.scan(_table(spark, data_dir, "documents")).select(
         "doc_id",

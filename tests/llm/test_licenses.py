@@ -48,5 +48,13 @@ def test_edited_notices_are_found_with_their_spans():
     assert licenses.find_notices(TEXTS[4], licenses.NOTICES)[1][0][0] == "apache-2"
 
 
+def test_short_notices_allow_edits_but_not_in_the_telling_word():
+    labels = lambda text: {p[0] for p in licenses.find_notices(text, licenses.NOTICES)[1]}
+    assert labels("Released under the MIT Licence") == labels("undr the MIT license") == {"mit"}
+    assert labels("Apache Licence, Version 2.0") == {"apache-2"} and labels("CC-BJ-NC") == {"cc-by-nc"}
+    for other in ("under the BIT license", "under the MTI licence", "Apache License, Version 1.1", "Apache License version 12", "CC BY-ND", "CC BY-SA"):
+        assert not labels(other)
+
+
 def test_empty_table(spark):
     assert licenses.scan(documents(spark, ["a"]).limit(0)).count() == 0
