@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns a row per
     input row: ``doc_id``, ``text_hash`` (XXH64 of the text), ``print`` (the fingerprint as
     a signed long), ``component_id`` (the smallest ``doc_id`` reachable over links) and
-    ``kept`` (whether the row has that ``doc_id``).  A null text counts as empty; texts
+    ``kept`` (whether it is the one document of its group that stays, which has that ``doc_id``).  A null text counts as empty; texts
     without words have fingerprint 0 and are linked like any other.  A null ``doc_id`` is
     grouped, but names a group only where all its members are null.  Repeated rows get
     equal results.
@@ -196,7 +196,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     rows = cut(text.mapInArrow(partial(_fingerprints, shingle=shingle), "doc_id long, text_hash long, print long"))
     prints = cut(
-        rows.groupBy("print").agg(F.coalesce(F.min("doc_id"), F.lit(LAST_ID)).alias("first"), F.count("*").alias("copies"))
+        rows.groupBy("print")
+        .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "text_hash")).alias("least"), F.count("*").alias("copies"))
+        .select("print", F.col("least.id").alias("first"), F.col("least.text_hash").alias("first_hash"), "copies")
     )
     parts = _fixed_parts(prints.select("print", "first"), distance)
     links = (
@@ -206,11 +208,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
         .select(F.struct("first", "print").alias("a"), F.struct(F.col("first2").alias("first"), F.col("print2").alias("print")).alias("b"))
     )
     roots = connected(links).select(F.col("node.print").alias("print"), F.col("root.first").alias("root"))
-    groups = cut(prints.join(roots, "print", "left").select("print", "copies", F.coalesce("root", "first").alias("component_id")))
+    # The root of a group is its least fingerprint by smallest doc_id; the first document with it stays.
+    groups = prints.join(roots, "print", "left").select(
+        "print", "copies", F.coalesce("root", "first").alias("component_id"), F.when(F.col("root").isNull(), F.col("first_hash")).alias("kept_hash")
+    )
+    groups = cut(groups)
     return join_groups(rows, groups, ["print"], "copies", rows.count()).select(
         "doc_id",
         "text_hash",
         "print",
         F.when(F.col("component_id") != LAST_ID, F.col("component_id")).alias("component_id"),
-        F.coalesce(F.col("doc_id"), F.lit(LAST_ID)).eqNullSafe(F.col("component_id")).alias("kept"),
+        (F.coalesce("doc_id", F.lit(LAST_ID)).eqNullSafe(F.col("component_id")) & F.col("text_hash").eqNullSafe(F.col("kept_hash"))).alias("kept"),
     )

@@ -82,6 +82,14 @@ def test_parts_reached_on_two_ways_keep_their_links(spark, monkeypatch):
     assert {(i, i + 60) for i in range(60)} <= {tuple(sorted((r.first, r.first2))) for r in linked.collect()}
 
 
+def test_one_document_of_a_group_is_kept_whatever_its_id(spark):
+    text = [f"w{i}" for i in range(400)]
+    texts = [" ".join(text[:i] + ["edited"] + text[i + 1 :]) for i in (0, 399)] + [" ".join(text)]
+    for ids in ([None] * 3, [7] * 3):
+        rows = simhash.near_duplicates(documents(spark, texts, doc_id=ids), distance=20).collect()
+        assert len({r.component_id for r in rows}) == 1 and sum(r.kept for r in rows) == 1
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     df = documents(spark, ["a b c", "a b c", "q r s"], doc_id=[3, 3, None])
     assert sorted((r.component_id or -1, r.kept) for r in simhash.near_duplicates(df).collect()) == [(-1, True), (3, True), (3, True)]
