@@ -11,22 +11,31 @@ from hearth.llm.common import cut, decided, join_groups, small_or_shuffled, with
 WIDE_SPACE = r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+"
 
 
-def _plain(text: Column) -> Column:
-    """``text`` with one blank between words; digits, which vary from one use of a line to the next, read as 0."""
-    return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "0"), WIDE_SPACE, " ")
+def _is_short(line: Column, least_tokens: int) -> Column:
+    # A line of n words has n - 1 blanks; looking for them is cheaper than splitting short lines.
+    return F.substring_index(line, " ", max(least_tokens - 1, 0)) == line
+
+
+def _plain_lines(text: Column, least_tokens: int) -> Column:
+    """The lines of ``text`` with one blank between words; digits, which vary from one use of a
+    line to the next, read as 0 in lines of ``least_tokens`` words or more."""
+    spaced = F.regexp_replace(text, WIDE_SPACE, " ")
+    plain = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n")
+    return F.zip_with(F.split(spaced, "\n"), plain, lambda own, line: F.when(_is_short(F.trim(line), least_tokens), own).otherwise(line))
 
 
 def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """Every line of enough words, with the ``leaf`` that it reaches in the template tree."""
+    """Every line with words, with the ``leaf`` that it reaches in the template tree; each
+    wording of fewer than ``least_tokens`` words has a leaf of its own."""
     # Hashed and made plain before the texts are split: one pass over each text, not one per line.
-    plain = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _plain(F.col("text")).alias("plain"))
-    numbered = plain.select("doc_id", "text_hash", F.posexplode(F.split("plain", "\n")).alias("at", "line"))
+    plain = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _plain_lines(F.col("text"), least_tokens).alias("plain"))
+    numbered = plain.select("doc_id", "text_hash", F.posexplode("plain").alias("at", "line"))
     line = F.trim("line")
-    # A line of n words has n - 1 blanks; looking for them is cheaper than splitting short lines.
+    leading = F.when(_is_short(line, least_tokens), F.col("tokens")).otherwise(F.slice("tokens", 1, depth))
     return (
-        numbered.filter(F.substring_index(line, " ", max(least_tokens - 1, 0)) != line)
+        numbered.filter(line != "")
         .withColumn("tokens", F.split(line, " "))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
+        .withColumn("leaf", F.xxhash64(F.size("tokens"), leading))
         .withColumn("wording", F.xxhash64("tokens"))
     )
 
@@ -144,7 +153,8 @@ def without_recurring(
     their ``depth`` leading words.  Lines that end in one leaf and agree in most places
     share a template, whose other places are variable fields; numbers always are.  A leaf
     holds as many templates as its lines show.  The template's first document, by ``doc_id``, keeps its lines, so no content is lost
-    from the corpus.  Lines of fewer than ``least_tokens`` words always stay.
+    from the corpus.  Lines of fewer than ``least_tokens`` words have no
+    variable fields: they go where they recur word for word, digits included.
 
     ``docs`` has ``doc_id`` and ``text``, which is changed; other columns stay as they are.
     A null text stays null; a text all of whose lines go becomes empty.  Rows that repeat

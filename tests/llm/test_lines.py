@@ -31,5 +31,11 @@ def test_templates_that_share_a_leaf_with_others_and_with_prose(spark):
     assert [found[len(recurring) + i] for i in range(len(prose))] == prose
 
 
+def test_short_lines_go_only_where_they_recur_word_for_word(spark):
+    texts = [f"Menu\n\n  Log   in \nPage 7\nitem {i}\n{i}" for i in range(12)]
+    found = {r.doc_id: r.text for r in lines.without_recurring(documents(spark, texts)).collect()}
+    assert found == {i: texts[0] if i == 0 else f"\nitem {i}\n{i}" for i in range(12)}
+
+
 def test_empty_table(spark):
     assert lines.without_recurring(documents(spark, ["a"]).limit(0)).count() == 0
