@@ -17,9 +17,9 @@ from hearth.session import shared_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a language: those without any letter go."""
+    """Keeps documents in a language, known or not: those without any letter go."""
     found = language.identify(docs)
-    return keep_rows(docs, found, F.col("lang_pred") != "und")
+    return keep_rows(docs, found, F.col("has_letters"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

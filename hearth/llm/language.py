@@ -63,9 +63,14 @@ class Grams:
 _grams = Grams()
 
 
+def _letters_of(text: str | None) -> np.ndarray:
+    """The lower-case letter, or 0, at each place of ``text``."""
+    return _letters()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
+
+
 def profile(text: str | None) -> np.ndarray | None:
     """The bundled n-gram vectors of the whole ``text`` at unit length; None without letters."""
-    codes = _letters()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
+    codes = _letters_of(text)
     if not codes.any():
         return None
     codes = np.concatenate([[0], codes, [0]]).astype(np.int64)
@@ -117,7 +122,8 @@ def identify(docs: DataFrame, usable: Column | None = None, documents: int = 400
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; profiles come from :func:`learn`, and
     ``lang`` plays no part in a prediction.  Returns a row per input row: ``doc_id``,
-    ``text_hash`` (XXH64 of the text), ``lang_pred`` and ``score`` (the cosine, 0 at least).  A
+    ``text_hash`` (XXH64 of the text), ``lang_pred``, ``score`` (the cosine, 0 at least) and
+    ``has_letters``, which tells texts without a language from those of an unknown one.  A
     text that is null or has no letter is ``und``, with score 0; so is every text if no
     document has a language.  Equal cosines go to the first language in order.
     """
@@ -126,16 +132,17 @@ def identify(docs: DataFrame, usable: Column | None = None, documents: int = 400
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            langs, scores = [], []
+            langs, scores, lettered = [], [], []
             for text in batch["text"].to_pylist():
                 own = profile(text) if names else None
                 cosines = None if own is None else profiles @ own
                 langs.append("und" if own is None else names[int(np.argmax(cosines))])
                 scores.append(0.0 if own is None else float(np.clip(cosines.max(), 0, 1)))
+                lettered.append(own is not None if names else bool(_letters_of(text).any()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "text_hash", "lang_pred", "score"],
+                [batch["doc_id"], batch["text_hash"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(lettered, pa.bool_())],
+                ["doc_id", "text_hash", "lang_pred", "score", "has_letters"],
             )
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(predicted, "doc_id long, text_hash long, lang_pred string, score double")
+    return rows.mapInArrow(predicted, "doc_id long, text_hash long, lang_pred string, score double, has_letters boolean")

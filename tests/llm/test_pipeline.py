@@ -17,6 +17,11 @@ def test_stages_keep_clean_documents_and_columns(spark):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_documents_without_any_known_language_stay(spark):
+    docs = documents(spark, ["some clean text", "ein Text", "12 34", None, ""], lang=[None] * 5)
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [0, 1]
+
+
 def test_whole_run(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.count() > 0 and packed.agg({"length": "max"}).first()[0] <= 4096
