@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.operators import history, learning, quality, reports, requests, serving
+from hearth.operators import history, learning, markets, matching, quality, rents, reports, requests, serving
 from hearth.operators.cleaning import home_value_rows, income_rows
 from hearth.operators.model import check_key
 from hearth.session import materialize
@@ -152,6 +152,12 @@ def unmatched_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_counties(build_from_dir(spark, data_dir).home_clean)
 
 
+def suggest_county_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similarly spelled rent county for each home-value county without a code."""
+    b = build_from_dir(spark, data_dir)
+    return matching.suggest_county_matches(b.home_rows, b.crosswalk)
+
+
 def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     b = build_from_dir(spark, data_dir)
     return quality.crosswalk_conflicts(b.crosswalk, home_value_rows(b.inputs.home_values, b.options))
@@ -395,6 +401,50 @@ def forecast_home_value_next_month(spark: SparkSession, data_dir: str) -> DataFr
     return history.forecast_next_month(Inputs.from_dir(spark, data_dir).home_values)
 
 
+def home_value_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median home value and yearly change of the nation, states and metro areas in every month."""
+    return markets.home_value_market_trends(Inputs.from_dir(spark, data_dir).home_values)
+
+
+def _checked(b: Build, *tables: str) -> Build:
+    """``b``, unless a primary key would repeat in one of its ``tables``."""
+    warehouse.check_all_keys({t: b.table(t) for t in tables})
+    return b
+
+
+def _rent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(rents.dated_rents(raw.read_table(spark, data_dir, "rent_history")))
+
+
+COUNTY_TABLES = ("state_info", "county_info", "acs_income_info")
+
+
+def rent_validity_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From when until when each county's rents held; rows without a county code are stored apart."""
+    aside = rents.rents_without_county(raw.read_table(spark, data_dir, "rent_history"))
+    aside.write.parquet(f"{output_dir(spark, out_dir, 'rents')}/{uuid.uuid4().hex[:12]}/without_county")
+    return rents.rent_validity_periods(_rent_history(spark, data_dir))
+
+
+def state_rent_burden_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and month, the share of ZIPs whose yearly rent exceeds 30% of income."""
+    b = _checked(build_from_dir(spark, data_dir), "zip_info", *COUNTY_TABLES)
+    periods = raw.period_columns(raw.normalize_headers(b.inputs.home_values))
+    return rents.state_rent_burden_trend(_rent_history(spark, data_dir), periods, b.tables)
+
+
+def affordability_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether home values or rents moved each ZIP's index over the past year, for every month."""
+    b = _checked(build_from_dir(spark, data_dir), *COUNTY_TABLES)
+    return rents.affordability_change_drivers(b.inputs.home_values, b.rent_rows, _rent_history(spark, data_dir), b.tables, b.options)
+
+
+def affordability_tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when and for how long each ZIP has been in each tier."""
+    b = _checked(build_from_dir(spark, data_dir), *COUNTY_TABLES)
+    return rents.affordability_tier_spells(b.inputs.home_values, b.rent_rows, _rent_history(spark, data_dir), b.tables, b.options)
+
+
 # -- serving -------------------------------------------------------------------------------------
 
 

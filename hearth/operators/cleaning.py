@@ -8,6 +8,8 @@ large county cannot pin the join to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ def home_value_rows(
     )
 
 
-def rent_rows(rents: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One cleaned row per rent-file row (repeats kept)."""
+def rent_rows(rents: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS, keep: Sequence[str] = ()) -> DataFrame:
+    """One cleaned row per rent-file row (repeats kept), with the columns in ``keep`` as they are."""
     fm = normalize_headers(rents)
     require_columns(fm, RENT_COLUMNS, "fair market rents")
     r = options.repairs
@@ -72,6 +74,7 @@ def rent_rows(rents: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> Da
         parse_number("fmr_1", r.positive_only).alias("fmr_1br"),
         parse_number("fmr_2", r.positive_only).alias("fmr_2br"),
         parse_number("fmr_3", r.positive_only).alias("fmr_3br"),
+        *keep,
     )
 
 

@@ -1,9 +1,8 @@
 """Affordability over the monthly home-value history.
 
-The wide table is matched to county codes once per region, then unpivoted to one
-row per (period, region); every later step is the normal scoring keyed by period
-as well, and percentiles are ranked independently within each period.  Rents and
-incomes are the current ones, joined once as a county-level side.
+The wide table is matched to county codes once per region, then turned into one row
+per (period, region).  ZIPs are checked and counties joined while a region is still one
+row; tiers are ranked independently within each period.
 """
 
 from __future__ import annotations
@@ -11,16 +10,16 @@ from __future__ import annotations
 import calendar
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import parse_number
 from hearth.functions.text import clean_text, clean_zip, normalize_county, normalize_state
 from hearth.operators.cleaning import county_crosswalk
 from hearth.operators.model import Tables, check_key, county_side
-from hearth.operators.scoring import RATIO_COLUMNS, tiered, with_ratios, zip_means
+from hearth.operators.scoring import index_over_areas, tiered_within
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
-from hearth.session import materialize_all, shuffle_partitions
+from hearth.session import materialize, shuffle_partitions
 from hearth.sources.tables import (
     HOME_VALUE_COLUMNS,
     latest_period,
@@ -30,57 +29,92 @@ from hearth.sources.tables import (
     require_columns,
 )
 
+#: Repeated keys that are sent to all executors; more of them are shuffled.
+MOST_BROADCAST_KEYS = 500_000
 
-def melt_periods(wide: DataFrame, ids: Sequence[str], periods: Sequence[str], value: str = "_text") -> DataFrame:
-    """One row per (id columns, period) from one column per period.
 
-    The wide rows are first spread over the shuffle partitions (the unpivot
-    multiplies each row by the number of periods, and a table stored in few large
-    splits would otherwise do all of it in a handful of tasks), then each row
-    explodes an array of (period, value) pairs, which stays inside generated code
-    where a many-way unpivot does not.
+def explode_months(wide: DataFrame, ids: Sequence[str], months: dict[str, Column]) -> DataFrame:
+    """One row per (id columns, month) from arrays that hold an entry per month.
+
+    The wide rows are first spread over the shuffle partitions: each becomes hundreds of rows,
+    and a table stored in few large splits would otherwise do all of it in a handful
+    of tasks.  Exploding arrays stays inside generated code where a many-way unpivot does not.
     """
     spread = wide.repartition(shuffle_partitions(wide.sparkSession))
-    pairs = F.arrays_zip(
-        F.array(*[F.lit(p) for p in periods]).alias("period"),
-        F.array(*[F.col(f"`{p}`") for p in periods]).alias(value),
-    )
-    return spread.select(*ids, F.explode(pairs).alias("_pv")).select(*ids, "_pv.period", f"_pv.{value}")
+    entries = F.arrays_zip(*[values.alias(name) for name, values in months.items()])
+    return spread.select(*ids, F.explode(entries).alias("_m")).select(*ids, *[F.col(f"_m.{n}").alias(n) for n in months])
+
+
+def month_values(periods: Sequence[str]) -> Column:
+    """The texts of the month columns ``periods`` as one array."""
+    return F.array(*[F.col(f"`{p}`") for p in periods])
+
+
+def melt_periods(wide: DataFrame, ids: Sequence[str], periods: Sequence[str], value: str = "_text") -> DataFrame:
+    """One row per (id columns, period) from one column per period."""
+    return explode_months(wide, ids, {"period": F.array(*map(F.lit, periods)), value: month_values(periods)})
+
+
+def split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` no other row has, and those that share theirs.
+
+    Only the keys are counted.  What must be compared or made distinct month by month is then
+    the few rows of the second part, not the whole table times its months.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.count() <= MOST_BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    return rows.join(repeated, key, "left_anti"), rows.join(repeated, key, "left_semi")
 
 
-def zip_info_by_period(
+def monthly_zip_info(
     home_values: DataFrame,
     rents_clean: DataFrame,
-    periods: Sequence[str] | None = None,
     options: ScoringOptions = DEFAULT_OPTIONS,
+    periods: Sequence[str] | None = None,
+    before: Sequence[str] = (),
+    counties: DataFrame | None = None,
+    by_month: Sequence[str] = (),
 ) -> DataFrame:
-    """The ZIP table as it would be built at each period: one row per distinct
-    (period, zip, city, metro, median_home_value, fips)."""
+    """The ZIP table as it would be built at each period: ``period``, ``zip``, ``fips`` and ``median_home_value``.
+
+    Fails if the ZIP table of some period would repeat a ZIP.  With ``before``, a month column per
+    period, ``value_before`` is the value there.  ``counties`` has a row per ``fips`` and arrays with an entry
+    per period, which are handed out by period; ZIPs of other counties are left out.
+    """
     hv = normalize_headers(home_values)
     require_columns(hv, HOME_VALUE_COLUMNS, "home values")
     periods = list(periods) if periods is not None else period_columns(hv)
     if not periods:
         raise ValueError("home values have no period column of the form mYYYY_MM_DD")
-    require_columns(hv, periods, "home values")
+    used = list(dict.fromkeys([*periods, *before]))
+    require_columns(hv, used, "home values")
     r = options.repairs
-    ids = hv.select(
+    rows = hv.select(
         clean_zip("regionname", pad_zip=r.pad_zip, null_text=r.null_text).alias("zip"),
         clean_text("city", r.null_text).alias("city"),
         normalize_state("state", r.null_text).alias("state"),
         clean_text("metro", r.null_text).alias("metro"),
         normalize_county("countyname", r.null_text).alias("county"),
-        *[F.col(f"`{p}`").alias(p) for p in periods],
+        *[F.col(f"`{p}`").alias(p) for p in used],
     )
-    matched = ids.join(county_crosswalk(rents_clean), ["state", "county"], "left")
-    long = melt_periods(matched, ["zip", "city", "metro", "fips"], periods)
-    return long.select(
-        "period",
-        "zip",
-        "city",
-        "metro",
-        parse_number("_text", r.positive_only).alias("median_home_value"),
-        "fips",
-    ).distinct()
+    single, several = split_by_repeats(rows.join(county_crosswalk(rents_clean), ["state", "county"], "left"), "zip")
+    value = lambda c: parse_number(c, r.positive_only)
+    every = melt_periods(several, ["zip", "city", "metro", "fips"], used).withColumn("_text", value("_text")).distinct()
+    check_key(every, "zip_info", ["period", "zip"])
+    # Checked, so rows of one ZIP differ in no month and any one of them will do.
+    ids, months = ["zip", "fips"], {"period": F.array(*map(F.lit, periods)), "median_home_value": month_values(periods)}
+    if before:
+        months["value_before"] = month_values(before)
+    rows = single.drop("city", "metro", "state", "county").unionByName(
+        several.drop("city", "metro", "state", "county").dropDuplicates(["zip"])
+    )
+    if counties is not None:
+        rows = rows.join(counties, "fips")
+        ids += [c for c in counties.columns if c not in ("fips", *by_month)]
+        months |= {c: F.col(c) for c in by_month}
+    long = explode_months(rows, ids, months)
+    return long.withColumns({c: value(c) for c in ("median_home_value", "value_before") if c in months})
 
 
 def affordability_index_history(
@@ -89,35 +123,20 @@ def affordability_index_history(
     t: Tables,
     periods: Sequence[str] | None = None,
     options: ScoringOptions = DEFAULT_OPTIONS,
-    check_keys: bool = True,
 ) -> DataFrame:
     """Each ZIP scored at each period with that period's nationwide tiers."""
-    # Materialised once, as two concurrent jobs: the key check and the scoring both
-    # read the melted table, and several branches read the small county-level side.
-    stored = materialize_all(
-        {"zips": zip_info_by_period(home_values, rents_clean, periods, options), "side": county_side(t)}
-    )
-    zips = stored["zips"]
-    z = zips.select("period", "zip", "city", "fips", "median_home_value")
-    side = stored["side"]
-    if check_keys:
-        check_key(zips, "zip_info", ["period", "zip"])
-        # With (period, zip) unique, a ZIP's rows at a period are exactly its county's
-        # rent-area rows, counted on the small county-level side.  A ZIP of a county
-        # with one rent area has one row, whose ordered mean is 0.0 + value; only
-        # ZIPs of multi-area counties need the sorted fold.
-        areas = side.groupBy("fips").agg(F.count(F.lit(1)).alias("_areas"))
-        side = side.join(areas, "fips", "inner")
-        one = with_ratios(z.join(side.where(F.col("_areas") == 1), "fips", "inner"), options)
-        single = one.select("period", "zip", *[(F.lit(0.0) + F.col(c)).alias(c) for c in RATIO_COLUMNS])
-        multi = zip_means(
-            with_ratios(z.join(side.where(F.col("_areas") > 1), "fips", "inner"), options), by=["period"]
-        )
-        means = single.unionByName(multi).where(F.col("affordability_index").isNotNull())
-    else:
-        means = zip_means(with_ratios(z.join(side, "fips", "inner"), options), by=["period"])
-    metrics = tiered(means, options, by=["period"])
-    return metrics.select("period", "zip", "affordability_index", "affordability_tier")
+    periods = list(periods) if periods is not None else period_columns(normalize_headers(home_values))
+    area = F.struct(F.col("fmr_2br").alias("rent"), F.col("median_household_income").alias("income"))
+    counties = county_side(t).groupBy("fips").agg(F.collect_list(area).alias("areas"))
+    zips = monthly_zip_info(home_values, rents_clean, options, periods, counties=counties)
+    index = index_over_areas(F.col("median_home_value"), F.col("areas"), options)
+    return tiered_months(zips.withColumn("affordability_index", index), options)
+
+
+def tiered_months(indexes: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Each month's indexes with the nationwide tiers of that month; ZIPs without an index are left out."""
+    scored = indexes.where(F.col("affordability_index").isNotNull()).select("period", "zip", "affordability_index")
+    return tiered_within(scored, "period", options)
 
 
 def tier_changes_year_over_year(

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import ieee_div, nan_to_null
-from hearth.operators.ranking import with_percentile
+from hearth.operators.ranking import value_percentiles, with_percentile
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
+from hearth.session import materialize
 
 RATIO_COLUMNS = [
     "price_to_income_ratio",
@@ -27,20 +28,31 @@ METRIC_COLUMNS = [
 ]
 
 
+def weighted_index(price_to_income: Column, rent_to_income: Column, options: ScoringOptions = DEFAULT_OPTIONS) -> Column:
+    """The affordability index of a pair of ratios."""
+    weighted = F.lit(options.price_weight) * price_to_income + F.lit(options.rent_weight) * rent_to_income
+    return ieee_div(F.lit(100.0), nan_to_null(weighted))
+
+
+def index_over_areas(value: Column, areas: Column, options: ScoringOptions = DEFAULT_OPTIONS) -> Column:
+    """A ZIP's index from its home value and its county's ``areas``, an array of structs with the
+    two-bedroom ``rent`` and the ``income``; equal to scoring a row per area and taking the mean."""
+    index = lambda a: weighted_index(ieee_div(value, a.income), ieee_div(a.rent * F.lit(12.0), a.income), options)
+    return ordered_mean(F.filter(F.transform(areas, index), lambda i: i.isNotNull()))
+
+
 def with_ratios(joined: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add the three ratios and the index to rows carrying value, rent and income."""
     v, i = F.col("median_home_value"), F.col("median_household_income")
     rent = F.col("fmr_2br") * F.lit(12.0)
     pti = ieee_div(v, i)
     rti = ieee_div(rent, i)
-    weighted = F.lit(options.price_weight) * F.col("price_to_income_ratio") + F.lit(
-        options.rent_weight
-    ) * F.col("annual_rent_to_income_ratio")
+    index = weighted_index(F.col("price_to_income_ratio"), F.col("annual_rent_to_income_ratio"), options)
     return (
         joined.withColumn("price_to_income_ratio", pti)
         .withColumn("annual_rent_to_income_ratio", rti)
         .withColumn("rent_to_home_value_ratio", ieee_div(rent, v))
-        .withColumn("affordability_index", ieee_div(F.lit(100.0), nan_to_null(weighted)))
+        .withColumn("affordability_index", index)
     )
 
 
@@ -52,16 +64,20 @@ def score_joined_rows(joined: DataFrame, options: ScoringOptions = DEFAULT_OPTIO
     )
 
 
+def ordered_mean(values: Column) -> Column:
+    """Mean of an array without NULLs, summed in ascending order so equal inputs give
+    bit-equal means whatever their order; NULL when it is empty or when infinities of
+    both signs meet."""
+    total = F.aggregate(F.array_sort(values), F.lit(0.0), lambda acc, x: acc + x)
+    return nan_to_null(F.when(F.size(values) > 0, total / F.size(values)))
+
+
 def sorted_mean(c: str) -> Column:
-    """Mean of the non-NULL values, summed in ascending order so equal inputs give
-    bit-equal means whatever the row order; NULL when there are none or when
-    infinities of both signs meet.
+    """:func:`ordered_mean` of a group's non-NULL values.
 
     The values of one ZIP are its county's rent areas, a handful of rows.
     """
-    values = F.array_sort(F.collect_list(F.col(c)))
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    return nan_to_null(F.when(F.size(values) > 0, total / F.size(values)))
+    return ordered_mean(F.collect_list(F.col(c)))
 
 
 def tier_of(p: Column, edges: Sequence[float]) -> Column:
@@ -96,6 +112,25 @@ def tiered(
     ).select(*by, *METRIC_COLUMNS)
 
 
+def tiered_within(means: DataFrame, by: str, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """``means`` with the tier of ``affordability_index`` within each value of ``by``.
+
+    A tier is a range of indexes, so each group needs only the four indexes at which its
+    tiers begin.  They come from the ranks of its distinct indexes, and the rows are
+    compared with them in place instead of being matched with the ranks again.
+    """
+    means = materialize(means)
+    ranks = value_percentiles(means, "affordability_index", "_p", [by])
+    tier = tier_of(F.col("_p"), options.tier_edges)
+    begins = [f"_tier{t}" for t in (2, 3, 4, 5)]
+    first = ranks.groupBy(by).agg(
+        *[F.min(F.when(tier >= t, F.col("affordability_index"))).alias(b) for t, b in zip((2, 3, 4, 5), begins)]
+    )
+    reached = sum((F.when(F.col("affordability_index") >= F.col(b), 1).otherwise(0) for b in begins), F.lit(1))
+    found = F.when(F.col("affordability_index").isNotNull(), reached)
+    return means.join(first, by, "left").withColumn("affordability_tier", found).drop(*begins)
+
+
 def compute_metrics(joined: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
     """One scored, tiered row per ZIP from the metrics join."""
     return tiered(zip_means(with_ratios(joined, options)), options)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["home_values", "fair_market_rents", "income_responses", "zip_lookups", "ranking_requests"]
+RAW_TABLES = ["home_values", "fair_market_rents", "income_responses", "zip_lookups", "ranking_requests", "rent_history"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
