@@ -7,13 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.session import shuffle_partitions
 
 #: Rows that a driver-side list or a broadcast table may have; larger ones are shuffled.
 BROADCAST_ROWS = 200_000
+#: Bytes of longer columns that a broadcast table may have.
+BROADCAST_BYTES = 32 << 20
 #: Text bytes that a task turns into words at a time.
 SLICE_BYTES = 4 << 20
 
@@ -89,6 +91,21 @@ def split_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes, begins, coded.dictionary
 
 
+def numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows``, as :func:`cut` returns them, with their ``number`` from 1 among those with equal ``keys``.
+
+    Rows are numbered within the part that each task holds, and the parts' sizes are added up, so a
+    key with very many rows does not meet in one task.
+    """
+    placed = rows.withColumn("task", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id())
+    sizes = placed.groupBy(*keys, "task").agg(F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy(*keys).orderBy("task")) - F.col("held")
+    offsets = sizes.select(*keys, "task", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy(*keys, "task").orderBy("place"))
+    counted = placed.withColumn("number", within).join(offsets, [*keys, "task"])
+    return counted.withColumn("number", F.col("number") + F.col("before")).drop("task", "place", "before")
+
+
 def _is_row(docs: DataFrame, decisions: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(decisions["decided_id"]) & (F.xxhash64(docs["text"]) == decisions["decided_hash"])
 
@@ -121,9 +138,12 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, condition: Column, once: bo
     return kept.join(again, _is_row(kept, again), "left_anti").unionByName(single)
 
 
-def with_decision(docs: DataFrame, decisions: DataFrame, also: Column | None = None) -> DataFrame:
+def with_decision(docs: DataFrame, decisions: DataFrame, also: Column | None = None, payload: str | None = None) -> DataFrame:
     """``docs`` left-joined with the few or many ``decisions``, keyed as :func:`decided` names
-    them; ``also`` is a further condition."""
-    decisions = small_or_shuffled(decisions, decisions.count())
+    them; ``also`` is a further condition.  ``payload`` names a column of unbounded length."""
+    bytes_held = F.octet_length(payload) if payload else F.lit(0)
+    rows, size = decisions.agg(F.count("*"), F.coalesce(F.sum(bytes_held), F.lit(0))).first()
+    if size <= BROADCAST_BYTES:
+        decisions = small_or_shuffled(decisions, rows)
     same = _is_row(docs, decisions)
     return docs.join(decisions, same if also is None else same & also, "left")

@@ -13,27 +13,22 @@ BITS_PER_ROW, PROBES = 16, 2
 BLOCK, MOST_BLOCKS = 32_768, 16_384
 
 
-def _slots(bits: int) -> list[Column]:
-    """The positions in a filter of ``bits`` bits that belong to a digest."""
-    return [F.pmod(F.xxhash64("digest", F.lit(i)), F.lit(bits)) for i in range(PROBES)]
+def _block(blocks: int) -> Column:
+    """The filter row that belongs to a digest."""
+    return F.pmod(F.xxhash64("digest"), F.lit(blocks))
 
 
-def _flagged(rows: DataFrame, bitmaps: DataFrame, bits: int) -> DataFrame:
-    """``rows`` with ``suspect``: whether all slots of their digest are set in the filter."""
-    suspect = F.lit(True)
-    slots = _slots(bits)
-    for probe, slot in enumerate(slots):
-        block, bitmap = f"block{probe}", f"bitmap{probe}"
-        rows = rows.withColumn(block, F.floor(slot / BLOCK)).join(
-            bitmaps.select(F.col("block").alias(block), F.col("bitmap").alias(bitmap)), block, "left"
-        )
-        at = (slot % BLOCK).cast("int")
-        byte = F.conv(F.hex(F.substring(bitmap, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        suspect = suspect & F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))
-    return rows.select("doc_id", "digest", "row", suspect.alias("suspect"))
+def _slots() -> list[Column]:
+    """The positions of a digest in its filter row."""
+    return [F.pmod(F.xxhash64("digest", F.lit(i)), F.lit(BLOCK)).cast("int") for i in range(PROBES)]
+
+
+def _is_set(slot: Column) -> Column:
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(slot / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, slot % 8) == 1, F.lit(False))
 
 
-def duplicates(docs: DataFrame) -> DataFrame:
+def duplicates(docs: DataFrame, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """Groups of documents with the same text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored, and a null text counts
@@ -42,10 +37,12 @@ def duplicates(docs: DataFrame) -> DataFrame:
     each group is kept; of rows that repeat its ``doc_id`` too, any one.  A null ``doc_id``
     comes before all others.
 
-    The first pass marks the filter bits that two or more rows set, the second tests
-    every row against them.  Only rows that pass, all true repeats and a few others, are
-    shuffled and grouped by digest; the rest are unique for certain and go straight to
-    the result.
+    The first pass marks the filter bits that two or more rows set, and shuffles only these bits'
+    positions, combined within each task.  The second tests every row against them.  Only rows that
+    pass, all true repeats and a few others, are shuffled and grouped by digest; the rest are
+    unique for certain and go straight to the result.  A filter of up to ``most_blocks`` rows
+    (64 MB) is sent to all executors.  A larger one is not: then each row's digest is shuffled once, to
+    the one filter row with all its bits.
     """
     rows = cut(
         docs.select("doc_id", F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")).withColumn(
@@ -54,17 +51,24 @@ def duplicates(docs: DataFrame) -> DataFrame:
     )
     total = rows.count()
     blocks = max(-(-total * BITS_PER_ROW // BLOCK), 1)
-    slots = rows.select(F.explode(F.array(*_slots(blocks * BLOCK))).alias("slot"))
+    placed = rows.withColumn("block", _block(blocks))
+    slots = placed.select("block", F.explode(F.array(*_slots())).alias("slot"))
     bitmaps = cut(
-        slots.groupBy("slot")
+        slots.groupBy("block", "slot")
         .count()
         .filter("count > 1")
-        .groupBy(F.floor(F.col("slot") / BLOCK).alias("block"))
-        .agg(F.bitmap_construct_agg((F.col("slot") % BLOCK).cast("long")).alias("bitmap"))
+        .groupBy("block")
+        .agg(F.bitmap_construct_agg(F.col("slot").cast("long")).alias("bitmap"))
     )
-    if blocks <= MOST_BLOCKS:
-        bitmaps = F.broadcast(bitmaps)
-    flagged = cut(_flagged(rows, bitmaps, blocks * BLOCK))
+    if blocks <= most_blocks:
+        tested = placed.join(F.broadcast(bitmaps), "block", "left")
+    else:
+        sizes = placed.groupBy("block").agg(F.count("*").alias("uses"))
+        tested = join_groups(placed, cut(sizes.join(bitmaps, "block", "left")), ["block"], "uses", total)
+    suspect = _is_set(_slots()[0])
+    for slot in _slots()[1:]:
+        suspect = suspect & _is_set(slot)
+    flagged = cut(tested.select("doc_id", "digest", "row", suspect.alias("suspect")))
     maybe = flagged.filter("suspect")
     groups = cut(
         maybe.groupBy("digest").agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row")).alias("keep"))

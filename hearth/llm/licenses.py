@@ -55,6 +55,19 @@ NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms", 3),
     Notice("mpl-2", "mozilla public license version 2", 2),
     Notice("reserved", "all rights reserved", 1),
+    Notice("mit", "license identifier mit", 2, "mit"),
+    Notice("apache-2", "license identifier apache 2 0", 2, "apache"),
+    Notice("bsd", "license identifier bsd", 2, "bsd"),
+    Notice("gpl", "license identifier gpl", 2, "gpl"),
+    Notice("lgpl", "license identifier lgpl", 2, "lgpl"),
+    Notice("mpl-2", "license identifier mpl 2 0", 2, "mpl"),
+    Notice("isc", "license identifier isc", 2, "isc"),
+    Notice("bsd", "bsd 2 clause license", 1, "bsd"),
+    Notice("bsd", "bsd 3 clause license", 1, "bsd"),
+    Notice("gpl", "gnu gpl", 0),
+    Notice("lgpl", "gnu lgpl", 0),
+    Notice("isc", "isc license", 1, "isc"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose", 5),
 )
 
 
@@ -76,7 +89,7 @@ def find_notices(text: str | None, notices: tuple[Notice, ...]) -> tuple[int, li
             while at >= 0:
                 starts.add(at - offset)
                 at = plain.find(seed, at + 1)
-        covered = 0
+        covered = counted = blanks = 0
         exact = {s for s in starts if s > 0 and plain[s - 1 : s + len(phrase) + 1] == b" %b " % phrase}
         for start in sorted(starts):
             if start in exact:
@@ -90,7 +103,10 @@ def find_notices(text: str | None, notices: tuple[Notice, ...]) -> tuple[int, li
                     continue
                 span = (*match.span(), sum(match.fuzzy_counts))
             covered = max(covered, span[1])
-            place = plain.count(b" ", 0, span[0]) - 1
+            # Counted on from the last place, which can lie a few letters further on.
+            blanks += plain.count(b" ", counted, span[0]) - plain.count(b" ", span[0], counted)
+            counted = span[0]
+            place = blanks - 1
             quoted = plain[span[0] : span[1]].decode(errors="replace")
             found.append((notice.label, number, place, span[2], 1 - span[2] / len(phrase), quoted))
     return len(words), found

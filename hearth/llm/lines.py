@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.common import cut, decided, join_groups, small_or_shuffled, with_decision
+from hearth.llm.common import cut, decided, join_groups, with_decision
 
 #: White space inside a line that is not just one blank.
 WIDE_SPACE = r"[\t\x0B\f\r][ \t\x0B\f\r]*| [ \t\x0B\f\r]+"
@@ -24,20 +24,43 @@ def _plain_lines(text: Column, least_tokens: int) -> Column:
     return F.zip_with(F.split(spaced, "\n"), plain, lambda own, line: F.when(_is_short(F.trim(line), least_tokens), own).otherwise(line))
 
 
-def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """Every line with words, with the ``leaf`` that it reaches in the template tree; each
-    wording of fewer than ``least_tokens`` words has a leaf of its own."""
+def _places(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
+    """Where every line with words stands, its ``wording``, and the ``leaf`` that it reaches in the
+    template tree; each wording of fewer than ``least_tokens`` words has a leaf of its own."""
     # Hashed and made plain before the texts are split: one pass over each text, not one per line.
     plain = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _plain_lines(F.col("text"), least_tokens).alias("plain"))
     numbered = plain.select("doc_id", "text_hash", F.posexplode("plain").alias("at", "line"))
-    line = F.trim("line")
-    leading = F.when(_is_short(line, least_tokens), F.col("tokens")).otherwise(F.slice("tokens", 1, depth))
-    return (
-        numbered.filter(line != "")
-        .withColumn("tokens", F.split(line, " "))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), leading))
-        .withColumn("wording", F.xxhash64("tokens"))
-    )
+    lines = numbered.select("doc_id", "text_hash", "at", F.trim("line").alias("line")).filter("line != ''")
+    # A line of n words has n - 1 blanks, so it need not be split to be placed in the tree.
+    blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    leading = F.when(_is_short(F.col("line"), least_tokens), F.col("line")).otherwise(F.substring_index("line", " ", depth))
+    return lines.select("doc_id", "text_hash", "at", F.xxhash64(blanks, leading).alias("leaf"), F.xxhash64("line").alias("wording"))
+
+
+def _marks(lines: Column) -> Column:
+    """Sorted line numbers as a text with an x for each and a dot for every other line up to the last."""
+    gap = lambda at, i: at - F.coalesce(F.get(lines, i - 1), F.lit(-1)) - 1
+    return F.array_join(F.transform(lines, lambda at, i: F.concat(F.repeat(F.lit("."), gap(at, i)), F.lit("x"))), "").cast("binary")
+
+
+def _is_marked(marks: str, line: Column) -> Column:
+    return F.coalesce(F.substring(marks, line + 1, F.lit(1)) == F.lit(b"x"), F.lit(False))
+
+
+def _wordings(docs: DataFrame, inside: DataFrame, least_tokens: int) -> DataFrame:
+    """The words (``tokens``) of each wording in ``inside``, its leaf as ``node``, and its number of ``uses``.
+
+    One place of each wording is looked up; only the documents that hold these are read again.
+    """
+    known = inside.groupBy("leaf", "wording").agg(F.count("*").alias("uses"), F.min(F.struct("doc_id", "text_hash", "at")).alias("place"))
+    known = cut(known.select("leaf", "wording", "uses", "place.*"))
+    asked = known.groupBy("doc_id", "text_hash").agg(_marks(F.sort_array(F.collect_set("at"))).alias("decided_marks"))
+    texts = with_decision(docs, cut(decided(asked, "decided_marks")), payload="decided_marks").filter("decided_marks is not null")
+    lines = texts.select("decided_marks", F.posexplode(F.split(docs["text"], "\n")).alias("at", "line")).filter(_is_marked("decided_marks", F.col("at")))
+    tokens = F.split(F.trim(_plain_lines(F.col("line"), least_tokens)[0]), " ")
+    found = lines.select(tokens.alias("tokens")).select("tokens", F.xxhash64(F.array_join("tokens", " ")).alias("wording"))
+    found = found.dropDuplicates(["wording"])
+    return known.select(F.col("leaf").alias("node"), "wording", "uses").join(found, "wording").select("node", "wording", "tokens", "uses")
 
 
 def _count_documents(places: DataFrame, key: str) -> DataFrame:
@@ -48,24 +71,24 @@ def _count_documents(places: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _patterns(wordings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per ``node`` its ``pattern``, and how many wordings (``users``) have a word that is not in it.
+def _patterns(wordings: DataFrame) -> DataFrame:
+    """Per ``node`` its ``pattern`` and its number of ``wordings``.
 
     The pattern has at each place the word of most wordings, or null where no word has a majority.
     """
     words = wordings.select("node", F.posexplode("tokens").alias("place", "word"))
-    by_word = cut(words.groupBy("node", "place", "word").agg(F.count("*").alias("users")))
+    by_word = words.groupBy("node", "place", "word").agg(F.count("*").alias("users"))
     places = by_word.groupBy("node", "place").agg(F.max(F.struct("users", "word")).alias("top"), F.sum("users").alias("wordings"))
     fixed = F.when(2 * F.col("top.users") > F.col("wordings"), F.col("top.word"))
     patterns = places.groupBy("node").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("place", fixed.alias("word")))), lambda p: p.word).alias("pattern"),
         F.first("wordings").alias("wordings"),
     )
-    return cut(patterns), by_word.filter("users > 1")
+    return cut(patterns)
 
 
-def _templates(lines: DataFrame, leaves: DataFrame, least_documents: int, depth: int, similarity: float) -> DataFrame:
-    """The ``template`` of each wording in ``leaves``; a leaf can hold any number of them.
+def _templates(wordings: DataFrame, least_documents: int, depth: int, similarity: float) -> DataFrame:
+    """The ``template`` of each of the ``wordings``; a leaf can hold any number of them.
 
     The wordings of a leaf start as one node.  Its pattern is a template if at most half
     of the words after the leading ones, or one word, are variable fields; it takes the
@@ -75,12 +98,6 @@ def _templates(lines: DataFrame, leaves: DataFrame, least_documents: int, depth:
     the wordings at most, so the number of rounds grows with the logarithm of the largest leaf.
     A wording that no template takes is its own.
     """
-    leaves = small_or_shuffled(leaves.select("leaf"), leaves.count())
-    wordings = cut(
-        lines.join(leaves, "leaf", "left_semi")
-        .groupBy(F.col("leaf").alias("node"), "wording")
-        .agg(F.first("tokens").alias("tokens"), F.count("*").alias("uses"))
-    )
     every, found = wordings.select("wording"), None
     fixed = F.size(F.filter("pattern", lambda word: word.isNotNull()))
     agreeing = F.size(F.filter(F.zip_with("tokens", "pattern", lambda a, b: a == b), lambda same: same))
@@ -94,8 +111,7 @@ def _templates(lines: DataFrame, leaves: DataFrame, least_documents: int, depth:
             break
         total = wordings.count()
         wordings = cut(join_groups(wordings, nodes, ["node"], "wordings", total).drop("wordings"))
-        patterns, by_word = _patterns(wordings)
-        judged = cut(join_groups(wordings, patterns, ["node"], "wordings", total).withColumn("fits", fits))
+        judged = cut(join_groups(wordings, _patterns(wordings), ["node"], "wordings", total).withColumn("fits", fits))
         taken = judged.groupBy("node").agg(
             F.count("*").alias("wordings"), F.count_if("fits").alias("taken"), F.sum(F.when(F.col("fits"), F.col("uses"))).alias("uses")
         )
@@ -114,7 +130,8 @@ def _templates(lines: DataFrame, leaves: DataFrame, least_documents: int, depth:
             "node", "wording", "place", F.col("pair.tokens").alias("word"), F.col("pair.pattern").alias("usual")
         )
         outside = cut(outside.filter(~F.col("word").eqNullSafe(F.col("usual"))).drop("usual"))
-        shared = join_groups(outside, by_word, ["node", "place", "word"], "users", outside.count())
+        by_word = cut(outside.groupBy("node", "place", "word").agg(F.count("*").alias("users")))
+        shared = join_groups(outside, by_word.filter("users > 1"), ["node", "place", "word"], "users", outside.count())
         chosen = shared.groupBy("wording").agg(F.max(F.struct("users", "place", "word")).alias("word"))
         apart = apart.join(chosen, "wording").withColumn("node", F.xxhash64("node", "word.place", "word.word"))
         columns = ["node", "wording", "tokens", "uses"]
@@ -127,14 +144,13 @@ def _templates(lines: DataFrame, leaves: DataFrame, least_documents: int, depth:
 def recurring(docs: DataFrame, least_documents: int, depth: int, least_tokens: int, similarity: float) -> DataFrame:
     """Where recurring templates stand: ``doc_id``, ``text_hash``, ``at`` (line from 0) and ``template``,
     without the first document of each template."""
-    lines = _lines(docs, depth, least_tokens)
-    places = cut(lines.select("doc_id", "text_hash", "at", "leaf", "wording"))
+    places = cut(_places(docs, depth, least_tokens))
     leaves = cut(_count_documents(places, "leaf").filter(F.col("documents") >= least_documents))
     total = places.count()
-    templates = _templates(lines, leaves, least_documents, depth, similarity)
-    inside = join_groups(places, leaves.select("leaf", F.col("lines").alias("leaf_lines")), ["leaf"], "leaf_lines", total)
-    uses = inside.groupBy("wording").agg(F.count("*").alias("uses"))
-    known = cut(templates.join(uses, "wording"))
+    inside = cut(join_groups(places, leaves.select("leaf", F.col("lines").alias("leaf_lines")), ["leaf"], "leaf_lines", total))
+    wordings = cut(_wordings(docs, inside, least_tokens))
+    templates = _templates(wordings, least_documents, depth, similarity)
+    known = cut(templates.join(wordings.select("wording", "uses"), "wording"))
     named = cut(join_groups(inside, known, ["wording"], "uses", total).select("doc_id", "text_hash", "at", "template"))
     found = cut(_count_documents(named, "template").filter(F.col("documents") >= least_documents))
     return (
@@ -162,15 +178,8 @@ def without_recurring(
     """
     places = recurring(docs, least_documents, depth, least_tokens, similarity)
     # A mark per line up to the last one that goes, so that a long text is cut in one pass.
-    gone = F.sort_array(F.collect_set("at"))
-    marks = F.transform(
-        gone, lambda at, i: F.concat(F.repeat(F.lit("."), at - F.coalesce(F.get(gone, i - 1), F.lit(-1)) - 1), F.lit("x"))
-    )
-    per_document = places.groupBy("doc_id", "text_hash").agg(F.array_join(marks, "").cast("binary").alias("marks"))
-    changes = cut(decided(per_document, F.col("marks").alias("decided_marks")))
-    joined = with_decision(docs, changes)
-    stays = F.filter(
-        F.split(docs["text"], "\n"), lambda line, i: F.substring("decided_marks", i + 1, F.lit(1)) != F.lit(b"x")
-    )
+    per_document = places.groupBy("doc_id", "text_hash").agg(_marks(F.sort_array(F.collect_set("at"))).alias("decided_marks"))
+    joined = with_decision(docs, cut(decided(per_document, "decided_marks")), payload="decided_marks")
+    stays = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~_is_marked("decided_marks", i))
     text = F.when(F.col("decided_marks").isNull(), docs["text"]).otherwise(F.array_join(stays, "\n"))
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))

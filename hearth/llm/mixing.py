@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.common import cut, decided, join_groups, small_or_shuffled, text_or_empty, with_decision
+from hearth.llm.common import cut, decided, join_groups, numbered, small_or_shuffled, text_or_empty, with_decision
 
 #: Bits of a document's hash that each histogram looks at, and how many there are.
 BITS, LEVELS = 12, 3
@@ -61,15 +61,16 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), budget: float = 1
     threshold, so it takes all that a smaller one took.  The threshold comes from sums of
     words by source and leading hash bits: the range in which the target falls is looked
     at again by the next bits, and the rest of the source never is.  Rows that repeat a
-    ``doc_id`` and text share a hash and are taken alike.  A null source is a source of its
-    own.
+    ``doc_id`` and text share a hash; where the target falls among them, as many are taken as
+    it needs, and ``split`` is true.  A null source is a source of its own.
     """
     names = ["known", "name"]
     rows = cut(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(text_or_empty()).alias("size"))
         .withColumn("known", F.col("source").isNotNull())
         .withColumn("name", F.coalesce("source", F.lit("")))
-        .withColumn("key", F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash"), 64 - BITS * LEVELS))
+        .withColumn("draw", F.xxhash64("doc_id", "text_hash"))
+        .withColumn("key", F.shiftrightunsigned("draw", 64 - BITS * LEVELS))
     )
     sources = rows.groupBy(*names).agg(
         F.first("source").alias("source"), F.sum("size").alias("source_size"), F.count("*").alias("rows")
@@ -82,7 +83,7 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), budget: float = 1
         .withColumn("missing", F.col("target") - F.col("rounds") * F.col("source_size"))
         .select(*names, "source_size", "rows", "target", "rounds", "missing")
     )
-    missing, inside = targets.select(*names, "missing"), rows.select(*names, "key", "size")
+    missing, inside = targets.select(*names, "missing"), rows.select(*names, "draw", "key", "size")
     for level in range(1, LEVELS + 1):
         inside = inside.withColumn("cell", F.shiftright("key", BITS * (LEVELS - level)))
         words = inside.groupBy(*names, "cell").agg(F.sum("size").alias("words"))
@@ -95,21 +96,38 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), budget: float = 1
         )
         missing = edges.select(*names, "missing")
         inside = inside.join(small_or_shuffled(edges.select(*names, "cell"), edges.count()), [*names, "cell"])
-    # The last range holds one document: it is taken if that brings the source nearer to its target.
-    nearer = (2 * F.col("missing") > F.col("words")).cast("long")
-    thresholds = edges.select(*names, (F.col("cell") + nearer).alias("threshold"))
-    chosen = cut(targets.join(thresholds, names, "left").drop("missing"))
-    once_more = F.coalesce(F.col("key") < F.col("threshold"), F.lit(False)).cast("int")
-    return join_groups(rows, chosen, names, "rows", rows.count()).select(
-        "doc_id", "text_hash", "source", "size", "source_size", "target", (F.col("rounds") + once_more).alias("copies")
+    chosen = cut(targets.join(edges.select(*names, F.col("cell").alias("threshold")), names, "left").drop("missing"))
+    drawn = join_groups(rows, chosen, names, "rows", rows.count()).drop("rows")
+    # The last range holds equal rows, or very few documents: of these as many are taken as are needed.
+    equal = inside.join(missing, names).groupBy(*names, "draw", "size", "missing").agg(F.count("*").alias("rows"))
+    words = F.col("rows") * F.col("size")
+    left = F.col("missing") - F.sum(words).over(Window.partitionBy(*names).orderBy("draw")) + words
+    needed = F.least("rows", F.greatest(F.lit(0), F.round(F.try_divide(left, "size")))).cast("long")
+    at_threshold = F.coalesce(F.col("key") == F.col("threshold"), F.lit(False))
+    last = numbered(cut(drawn.filter(at_threshold)), [*names, "draw"]).join(equal.select(*names, "draw", needed.alias("needed")), [*names, "draw"])
+    once_more = lambda taken: (F.col("rounds") + F.coalesce(taken, F.lit(False)).cast("int")).alias("copies")
+    columns = ["doc_id", "text_hash", "source", "size", "source_size", "target"]
+    return (
+        drawn.filter(~at_threshold)
+        .select(*columns, once_more(F.col("key") < F.col("threshold")), F.lit(False).alias("split"))
+        .unionByName(last.select(*columns, once_more(F.col("number") <= F.col("needed")), F.lit(True).alias("split")))
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that :func:`mix` takes, with all their columns, repeated where it says so."""
-    decisions = mix(docs).filter("copies != 1").select("doc_id", "text_hash", "source", "copies")
-    changes = cut(decided(decisions, F.col("source").alias("decided_source"), F.col("copies").alias("decided_copies")).distinct())
-    same_source = F.col("source").eqNullSafe(F.col("decided_source"))
-    joined = with_decision(docs, changes, same_source)
-    times = F.array_repeat(F.lit(1), F.coalesce("decided_copies", F.lit(1)))
-    return joined.withColumn("decided_copies", F.explode(times)).select(*(docs[c] for c in docs.columns))
+    decisions = decided(mix(docs).filter("split or copies != 1"), F.col("source").alias("decided_source"), "copies")
+    least, total = F.min("copies"), F.sum("copies")
+    changes = decisions.groupBy("decided_id", "decided_hash", "decided_source").agg(
+        least.alias("decided_copies"), (total - least * F.count("*")).alias("decided_more")
+    )
+    joined = with_decision(docs, cut(changes), F.col("source").eqNullSafe(F.col("decided_source")))
+    own = F.struct(*(docs[c] for c in docs.columns)).alias("document")
+    joined = joined.select(own, "decided_id", "decided_hash", "decided_source", F.coalesce("decided_copies", F.lit(1)).alias("copies"), "decided_more")
+    # Of equal rows, some can be taken once more than the others.
+    uneven = F.coalesce(F.col("decided_more") > 0, F.lit(False))
+    equal = F.xxhash64("decided_id", "decided_hash", "decided_source").alias("equal")
+    some = numbered(cut(joined.filter(uneven).select("document", "copies", "decided_more", equal)), ["equal"])
+    some = some.select("document", (F.col("copies") + (F.col("number") <= F.col("decided_more")).cast("int")).alias("copies"))
+    every = joined.filter(~uneven).select("document", "copies").unionByName(some)
+    return every.select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("document.*")

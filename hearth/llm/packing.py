@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -29,6 +30,11 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _ends_in_letter_or_digit(word: bytes) -> bool:
+    """Whether punctuation after ``word`` is a token run of its own; after any other sign it is not."""
+    return word[-1:].isalnum() or word[-1:] >= b"\x80" and unicodedata.category(word.decode()[-1])[0] in "LN"
+
+
 class WordTokens(dict):
     """Token ids, packed as little-endian 32-bit numbers, by lower-case word in UTF-8.
 
@@ -44,7 +50,7 @@ class WordTokens(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
-        if stem and len(stem) < len(word):
+        if len(stem) < len(word) and _ends_in_letter_or_digit(stem):
             ids = self[stem] + self[word[len(stem) :]]
         elif (plain := self.tokenizer.normalizer.normalize_str(word.decode())).isalpha():
             letters = plain.encode().decode("latin-1").translate(self.letters)

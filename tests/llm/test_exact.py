@@ -1,12 +1,15 @@
 import hashlib
 
+import pytest
+
 from hearth.llm import exact
 from tests.llm.helpers import documents, with_clashes
 
 
-def test_groups_equal_texts_and_keeps_the_largest_id(spark):
+@pytest.mark.parametrize("most_blocks", [exact.MOST_BLOCKS, 0])
+def test_groups_equal_texts_and_keeps_the_largest_id(spark, most_blocks):
     texts = [f"text {i}" for i in range(300)] + ["same"] * 200 + ["Same", "same ", None, "", "text 7", "x" * 200_000]
-    rows = exact.duplicates(with_clashes(documents(spark, texts))).collect()
+    rows = exact.duplicates(with_clashes(documents(spark, texts)), most_blocks).collect()
     assert len(rows) == len(texts)
     groups: dict[str, list[int]] = {}
     for i, t in enumerate(texts):

@@ -1,4 +1,5 @@
 import re
+import time
 
 from hearth.llm import licenses, queries
 from tests.llm.helpers import documents, with_clashes
@@ -58,3 +59,21 @@ def test_short_notices_allow_edits_but_not_in_the_telling_word():
 
 def test_empty_table(spark):
     assert licenses.scan(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_common_short_names_and_long_texts(spark):
+    names = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "BSD 3-Clause License": "bsd",
+        "GNU GPL v3": "gpl",
+        "ISC License": "isc",
+        "ISC Licence": "isc",
+    }
+    for text, label in names.items():
+        assert {p[0] for p in licenses.find_notices(f"# {text}\n", licenses.NOTICES)[1]} == {label}, text
+    notice = "released under the mit license and the apache license version 2 "
+    begun = time.monotonic()
+    words, found = licenses.find_notices(notice * 30_000, licenses.NOTICES)
+    assert time.monotonic() - begun < 60 and words == 11 * 30_000
+    assert [p[2] for p in found if p[1] == 0] == [1 + 11 * i for i in range(30_000)]

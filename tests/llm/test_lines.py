@@ -1,3 +1,7 @@
+import random
+import re
+from collections import defaultdict
+
 from hearth.llm import lines
 from tests.llm.helpers import documents, with_clashes
 
@@ -39,3 +43,30 @@ def test_short_lines_go_only_where_they_recur_word_for_word(spark):
 
 def test_empty_table(spark):
     assert lines.without_recurring(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_drops_what_recurs_word_for_word_and_keeps_what_nothing_resembles(spark):
+    chance = random.Random(7)
+    pool = [" ".join(chance.choice(["a", "b", "7", "cd"]) for _ in range(chance.randrange(1, 9))) for _ in range(60)]
+    texts = ["\n".join(pool[int(chance.random() ** 2 * 60)] for _ in range(chance.randrange(1, 6))) for _ in range(300)]
+    ids = [None if i % 50 == 0 else i for i in range(300)]
+    rows = [(i, t) for i, t in zip(ids, texts)] + [(7, texts[7])] * 20  # rows that repeat one document
+    df = documents(spark, [t for _, t in rows], doc_id=[i for i, _ in rows])
+    plain = lambda line: re.sub("[0-9]+", "0", line) if len(line.split()) >= 3 else line
+    leaf = lambda line: (len(line.split()), *plain(line).split()[: 3 if len(line.split()) >= 3 else None])
+    held, leaves = defaultdict(set), defaultdict(set)
+    for row in set(rows):
+        for line in row[1].split("\n"):
+            held[plain(line)].add(row)
+            leaves[leaf(line)].add(row)
+    gone = {(r.doc_id, r.at) for r in lines.recurring(df, 10, 3, 3, 0.8).collect()}
+    stay = defaultdict(set)
+    for i, text in set(rows):
+        for at, line in enumerate(text.split("\n")):
+            if len(leaves[leaf(line)]) < 10:
+                assert (i, at) not in gone
+            elif i is not None and (i, at) not in gone:
+                stay[plain(line)].add(i)
+    # The first document of a template keeps its lines.
+    assert all(len(stay[line]) <= 1 for line, found in held.items() if len(found) >= 10)
+    assert any(len(found) >= 10 for found in held.values())

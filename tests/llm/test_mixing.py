@@ -54,3 +54,20 @@ def test_larger_budgets_take_all_that_smaller_ones_took(spark):
 def test_no_words_and_no_rows(spark):
     assert {r.copies for r in mixing.mix(documents(spark, [None, ""])).collect()} == {1}
     assert mixing.mix(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_repeated_rows_are_taken_as_often_as_needed(spark):
+    texts = ["one two three four"] * 300 + [f"w{i} w" for i in range(40)] + ["x y"] * 7
+    ids, sources = [5] * 300 + list(range(100, 140)) + [None] * 7, ["a"] * 300 + ["b"] * 40 + [None] * 7
+    df = with_clashes(documents(spark, texts, doc_id=ids, source=sources)).repartition(6)
+    rows = mixing.mix(df).collect()
+    assert len(rows) == len(texts)
+    for source in ("a", "b", None):
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 4
+    mixed = mixing.mixed_documents(df)
+    assert mixed.columns == df.columns
+    for source in ("a", "b", None):
+        assert sum(r.text_count for r in mixed.groupBy("source").agg({"*": "count"}).toDF("source", "text_count").collect() if r.source == source) == sum(
+            r.copies for r in rows if r.source == source
+        )

@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pytest
@@ -44,6 +45,15 @@ def test_pieces_hold_the_tokenizer_s_ids_in_gapless_sequences(spark, tokenizer):
         assert sum(r.length for r in own) <= 4096
 
 
+def test_ids_of_mixed_signs_equal_the_tokenizer_s(spark, tokenizer):
+    chance = random.Random(9)
+    signs = [*"aBé9Σ²ⅷ漢ı", *".,;:!?()'\"-_/%", *"…“”’€°§–«»\u0301\u0308\u00a0\u200b😀", " ", " ", "\n", "'s", "'LL"]
+    texts = ["".join(chance.choice(signs) for _ in range(chance.randrange(1, 60))) for _ in range(6000)]
+    texts += ["waited…, “Go!”, 5€. 100°. (see §) e\u0301. x²."]
+    for row in packing.pack(documents(spark, texts)).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, 1], texts[row.doc_id]
+
+
 def test_best_fit_uses_the_least_room_and_closes_the_fullest():
     bins = packing.OpenSequences(10, 2, 0)
     assert [bins.place(n) for n in (6, 7, 3, 4, 9, 9)] == [(0, 0), (1, 0), (1, 7), (0, 6), (2, 0), (3, 0)]
@@ -53,8 +63,10 @@ def test_best_fit_uses_the_least_room_and_closes_the_fullest():
 
 
 def test_real_documents_fill_nearly_all_room(spark, sf01):
-    rows = packing.pack(spark.read.parquet(f"{sf01}/documents.parquet").coalesce(1)).drop("ids").toPandas()
-    assert rows.length.sum() > 0.97 * 4096 * rows.sequence_id.nunique()
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    for parts, least in ((1, 0.97), (4, 0.93)):
+        rows = packing.pack(docs.repartition(parts)).drop("ids").toPandas()
+        assert rows.length.sum() > least * 4096 * rows.sequence_id.nunique()
 
 
 def test_empty_table(spark):
