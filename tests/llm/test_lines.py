@@ -63,9 +63,11 @@ def test_drops_what_recurs_word_for_word_and_keeps_what_nothing_resembles(spark)
     stay = defaultdict(set)
     for i, text in set(rows):
         for at, line in enumerate(text.split("\n")):
+            if i is None:  # several documents have no id
+                continue
             if len(leaves[leaf(line)]) < 10:
                 assert (i, at) not in gone
-            elif i is not None and (i, at) not in gone:
+            elif (i, at) not in gone:
                 stay[plain(line)].add(i)
     # The first document of a template keeps its lines.
     assert all(len(stay[line]) <= 1 for line, found in held.items() if len(found) >= 10)
