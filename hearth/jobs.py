@@ -38,12 +38,14 @@ def output_dir(spark: SparkSession, out_dir: str | None, what: str) -> str:
 
 
 def _store(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    """Write ``rows`` as a table with a CSV copy into a fresh folder, and read the table back."""
+    """Write ``rows`` as a table into a fresh folder, with a CSV copy and the row count beside it, and
+    read the table back."""
     spark = rows.sparkSession
     folder = f"{output_dir(spark, out_dir, 'table')}/{name}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(f"{folder}/table")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/table")
     warehouse.write_csv(stored, f"{folder}/{name}.csv", mode="errorifexists")
+    stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")).write.json(f"{folder}/row_count")
     return stored
 
 
@@ -247,11 +249,11 @@ def score_joined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_dir(spark, data_dir).scored_rows
 
 
-def compute_affordability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scored, nationally tiered row per ZIP; fails if a ZIP has two records."""
+def compute_affordability_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One scored, nationally tiered row per ZIP, stored as a table; fails if a ZIP has two records."""
     b = build_from_dir(spark, data_dir)
     check_key(b.tables.zip_info, "zip_info")
-    return b.metrics
+    return _store(b.metrics, "affordability_metrics", out_dir)
 
 
 def score_with_options(
@@ -551,18 +553,47 @@ def answer_zip_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_ranking_requests(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Ranked answers of every valid request, and one CSV per request that asked for it."""
+    """Ranked answers of every valid request, one CSV per request that asked for it, and a report of
+    the invalid ones.
+
+    The answers are computed once and stored; the CSVs are written from that copy.
+    """
     view = build_from_dir(spark, data_dir).view
     reqs = _log(spark, data_dir, "ranking_requests")
-    answers = serving.answer_ranking_requests(reqs, view)
+    folder = output_dir(spark, None, "ranking-answers")
+    serving.answer_ranking_requests(reqs, view).write.parquet(f"{folder}/answers")
+    answers = spark.read.parquet(f"{folder}/answers")
     warehouse.write_ranking_csvs(answers, reqs, output_dir(spark, csv_dir, "ranking-csv"))
+    serving.invalid_requests(reqs).write.json(f"{folder}/invalid")
     return answers
 
 
+def serve_requests_from_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the warehouse once, then answer every logged lookup and top-N request from it.
+
+    Ranks are stored with the tables, by state, so that a request reads the rows it asks for.
+    One headed CSV is written per state and limit asked for.
+    """
+    out = output_dir(spark, out_dir, "warehouse")
+    store = warehouse.WarehouseStore(spark, out)
+    warehouse.rebuild(build_from_dir(spark, data_dir), store)
+    view = store.publish_view()
+    folder = f"{out}/served/{uuid.uuid4().hex[:12]}"
+    serving.exact_rank_by_state(serving.records(view)).write.partitionBy("state_name").parquet(f"{folder}/ranks")
+    ranked = spark.read.schema(f"{_ddl(view)}, rank int").parquet(f"{folder}/ranks")
+    asked = serving.folded_requests(_log(spark, data_dir, "ranking_requests"))
+    warehouse.write_answer_csvs(serving.distinct_answers(asked, ranked), f"{folder}/csv")
+    lookups = serving.summarised_lookups(_log(spark, data_dir, "zip_lookups"), view)
+    return lookups.unionByName(serving.summarised_rankings(asked, ranked))
+
+
+def _ddl(view: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in serving.records(view).schema)
+
+
 def invalid_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ranking requests that cannot be answered, with the reason."""
-    parsed = serving.parse_ranking_requests(_log(spark, data_dir, "ranking_requests"))
-    return parsed.where(F.col("reason").isNotNull()).select("request_id", "state_text", "limit_text", "reason")
+    return serving.invalid_requests(_log(spark, data_dir, "ranking_requests"))
 
 
 def popular_zips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,7 +610,8 @@ def dedupe_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Exactly-once copy of the ZIP lookup log, written as a table and read back."""
     out = output_dir(spark, out_dir, "lookup-log")
     requests.dedupe_request_log(_log(spark, data_dir, "zip_lookups")).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    # Files are read back in any order.
+    return spark.read.parquet(out).orderBy(F.col("requested_at").asc_nulls_last(), "request_id")
 
 
 def late_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -641,6 +673,26 @@ def rebuild_affordability_warehouse(spark: SparkSession, data_dir: str, out_dir:
     return warehouse.rebuild(build_from_dir(spark, data_dir), store)
 
 
+def rebuild_from_published_csv(
+    spark: SparkSession, home_values: str, fair_market_rents: str, income_responses: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Full rebuild from the home-value and rent files as their publishers ship them; returns the scored ZIPs."""
+    inputs = Inputs(raw.read_raw_csv(spark, home_values), raw.read_raw_csv(spark, fair_market_rents), income_responses)
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))
+    warehouse.rebuild(Build(inputs), store)
+    return store.read_table("affordability_metrics")
+
+
+def restart_rebuild_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rehearse a restart: a rebuild that stops after two tables, then a full one that readers see."""
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "restart"))
+    warehouse.rebuild(build_from_dir(spark, data_dir), store, export_csv=False)
+    b, stopped = build_from_dir(spark, data_dir), store.begin()
+    for name in warehouse.SOURCE_TABLES[:2]:
+        store.write_table(stopped, name, b.table(name))
+    return warehouse.rebuild(build_from_dir(spark, data_dir), store)
+
+
 def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the five source-derived tables (checked and written) without scoring."""
     store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))
@@ -675,8 +727,10 @@ def upsert_zip_info_from_release(
 
 
 def merge_income_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The newest income of each county over all saved responses, stored as a table."""
+    """The newest income of each county over all saved responses, stored as a table; unusable
+    responses are stored apart."""
     b = build_from_dir(spark, data_dir)
+    b.quarantine.write.parquet(f"{output_dir(spark, out_dir, 'table')}/income_quarantine-{uuid.uuid4().hex[:12]}")
     traced = income_rows(parse_payloads(b.inputs.income_responses, keep=("fetched_at",)), b.options)
     return _store(incremental.merge_income(traced), "acs_income_info", out_dir)
 

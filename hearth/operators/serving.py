@@ -174,6 +174,60 @@ def parse_ranking_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """Distinct ranking requests that cannot be answered, with the reason."""
+    parsed = parse_ranking_requests(requests)
+    return parsed.where(F.col("reason").isNotNull()).select("request_id", "state_text", "limit_text", "reason")
+
+
+def folded_requests(requests: DataFrame) -> DataFrame:
+    """Distinct ranking requests with their ``limit``, 0 if it is invalid, and their state in lower case."""
+    limit = F.when(F.col("reason").isNull(), F.col("limit")).otherwise(F.lit(0)).alias("limit")
+    return parse_ranking_requests(requests).select("request_id", F.lower("state").alias("state"), limit)
+
+
+def distinct_answers(asked: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The ranked rows of each state and limit that some request asks for, once: ``state``, ``limit``, rows."""
+    pairs = asked.where(F.col("limit") > 0).select("state", "limit").distinct()
+    found = pick_ranks(pairs.withColumn("request_id", F.struct("state", "limit")), ranked)
+    return found.select("request_id.*", *RANKED_COLUMNS)
+
+
+def _summary(source: str, rows: Column, first: str, index: Column, last: str) -> list[Column | str]:
+    return [
+        F.lit(source).alias("source"),
+        "request_id",
+        F.coalesce(rows, F.lit(0)).cast("bigint").alias("answer_rows"),
+        F.col(first).alias("first_zip"),
+        index.alias("first_index"),
+        F.col(last).alias("last_zip"),
+    ]
+
+
+def summarised_lookups(lookups: DataFrame, view: DataFrame) -> DataFrame:
+    """Per distinct lookup its number of rows (0 or 1) and its ZIP and index."""
+    known = one_record_per_zip(view).select("zip", "affordability_index")
+    answered = dedupe_requests(lookups).select("request_id", "zip_text").join(known, F.col("zip_text") == F.col("zip"), "left")
+    return answered.select(*_summary("zip_lookups", F.when(F.col("zip").isNotNull(), 1), "zip", F.col("affordability_index"), "zip"))
+
+
+def summarised_rankings(asked: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per distinct ranking request its number of rows, its first row's ZIP and index, and its last ZIP.
+
+    Requests that want the same of a state are answered once, from the first and the last row alone.
+    """
+    sizes = ranked.groupBy(F.col("state_name").alias("state")).agg(F.max("rank").alias("most"))
+    wanted = asked.where(F.col("limit") > 0).select("state", "limit").distinct().join(sizes, "state")
+    wanted = wanted.withColumn("rows", F.least("limit", "most"))
+    rows = ranked.select(F.col("state_name").alias("state"), "rank", "zip", "affordability_index")
+    first = rows.where("rank = 1").select("state", F.col("zip").alias("first_zip"), "affordability_index")
+    last = rows.select("state", F.col("rank").cast("bigint").alias("rows"), F.col("zip").alias("last_zip"))
+    answers = wanted.join(first, "state").join(last, ["state", "rows"])
+    return asked.join(answers, ["state", "limit"], "left").select(
+        *_summary("ranking_requests", F.col("rows"), "first_zip", F.col("affordability_index"), "last_zip")
+    )
+
+
 def answer_ranking_requests(requests: DataFrame, view: DataFrame) -> DataFrame:
     """Ranked rows for every valid distinct request; invalid or empty answers give none.
 

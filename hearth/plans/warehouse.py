@@ -322,12 +322,20 @@ def write_ranking_csvs(answers: DataFrame, requests: DataFrame, out_dir: str) ->
 
     ``out_dir`` must not exist yet; nothing already there is replaced."""
     wanted = requests.where(F.col("write_csv")).select("request_id").distinct()
-    copies = answers.join(wanted, "request_id", "left_semi")
+    _write_csv_per_key(answers.join(wanted, "request_id", "left_semi"), ["request_id"], out_dir)
+
+
+def write_answer_csvs(answers: DataFrame, out_dir: str) -> None:
+    """One headed CSV in rank order per state and limit, into a new folder."""
+    _write_csv_per_key(answers, ["state", "limit"], out_dir)
+
+
+def _write_csv_per_key(rows: DataFrame, keys: list[str], out_dir: str) -> None:
     (
-        copies.repartition("request_id")
-        .sortWithinPartitions("request_id", "rank")
+        rows.repartition(*keys)
+        .sortWithinPartitions(*keys, "rank")
         .write.mode("errorifexists")
-        .partitionBy("request_id")
+        .partitionBy(*keys)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -11,11 +11,20 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearth.session import shuffle_partitions
 
 HOME_VALUE_COLUMNS = ["regionname", "city", "state", "metro", "countyname"]
 RENT_COLUMNS = ["stusps", "countyname", "hud_area_name", "fips", "fmr_1", "fmr_2", "fmr_3"]
 INCOME_FIELDS = ["NAME", "B19013_001E", "state", "county"]
 
+#: Texts that mean a missing value in published CSV files, as does an empty field, quoted or not.
+MISSING_VALUES = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
 _PERIOD = re.compile(r"^m(\d{4})_(\d{2})_(\d{2})$")
 
 
@@ -32,7 +41,11 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Quotes may be doubled inside quoted values; headers are matched to the data by
     name (not position) across files.  A month column headed by its date, such as
-    ``2024-12-31``, gets the name it has in Parquet tables.
+    ``2024-12-31``, gets the name it has in Parquet tables.  Fields that hold exactly one of
+    ``MISSING_VALUES`` are NULL.
+
+    Quoted line breaks make a file unsplittable, so a table of few files is dealt anew
+    after reading, and later steps use all tasks.
     """
     table = (
         spark.read.option("header", True)
@@ -42,7 +55,11 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .csv(path)
     )
-    return table.toDF(*[re.sub(r"^\s*(\d{4})-(\d{2})-(\d{2})\s*$", r"m\1_\2_\3", c) for c in table.columns])
+    if len(table.inputFiles()) < shuffle_partitions(spark):
+        table = table.repartition(shuffle_partitions(spark))
+    names = [f"_{i}" for i in range(len(table.columns))]
+    fields = [F.when(~F.col(n).isin(MISSING_VALUES), F.col(n)) for n in names]
+    return table.toDF(*names).select(*fields).toDF(*[re.sub(r"^\s*(\d{4})-(\d{2})-(\d{2})\s*$", r"m\1_\2_\3", c) for c in table.columns])
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:
