@@ -60,9 +60,40 @@ def test_repeats_inside_one_document_or_row_do_not_count(spark):
 
 def test_passages_around_a_very_frequent_beginning(spark):
     chance = random.Random(6)
-    notice = words(chance, 25)
+    notice = words(chance, 26)
     alone = [" ".join(notice + words(chance, 3)) for _ in range(45_000)]
     pairs = [" ".join(notice + words(chance, 30)) for _ in range(30)]
     df = documents(spark, alone + pairs + [f"{p} {i}" for i, p in enumerate(pairs)])
     found = {r.doc_id: (r.start, r.words) for r in passages.repeated(df).collect()}
-    assert found == {45_000 + i: (0, 55) for i in range(60)}
+    assert found == {45_000 + i: (0, 56) for i in range(60)}
+
+
+def shared_windows(texts, size=50):
+    """Where ``size`` words begin, in each text, that stand in another text too; by plain counting."""
+    holders = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - size + 1):
+            holders.setdefault(tuple(text[at : at + size]), set()).add(i)
+    return {(i, a) for i, t in enumerate(texts) for a in range(len(t) - size + 1) if len(holders[tuple(t[a : a + size])]) > 1}
+
+
+def test_reports_exactly_the_words_that_another_document_has(spark):
+    """Texts put together from overlapping parts of others, with words said over and over."""
+    chance = random.Random(8)
+    texts = []
+    for _ in range(60):
+        whole = words(chance, 150)
+        first, second = chance.randrange(40, 70), chance.randrange(20, 60)
+        texts += [whole, whole[:first] + words(chance, 30), words(chance, 30) + whole[second : second + chance.randrange(40, 70)]]
+    texts += [words(chance, 5) + ["la"] * chance.randrange(40, 90) + [chance.choice("xyz")] + words(chance, 30) for _ in range(30)]
+    expected = shared_windows(texts)
+    found = passages.repeated(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, at) for r in found for at in range(r.start, r.start + r.words - 49)} == expected
+    assert 0 < len({r.doc_id for r in found}) < len(texts)
+
+
+def test_parts_shared_with_two_documents_are_no_passage_if_each_is_short(spark):
+    chance = random.Random(9)
+    whole = words(chance, 70)
+    texts = [whole, whole[:45], whole[25:]] + [words(chance, 80)]
+    assert passages.repeated(documents(spark, [" ".join(t) for t in texts])).count() == 0
