@@ -15,13 +15,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.operators import history, learning, markets, matching, quality, rents, reports, requests, serving
+from hearth.operators import history, learning, lineage, markets, matching, quality, rents, reports, requests, serving
 from hearth.operators.cleaning import home_value_rows, income_rows
 from hearth.operators.model import check_key
 from hearth.session import materialize
 from hearth.operators.scoring import with_ratios
 from hearth.options import RepairFlags, ScoringOptions
-from hearth.plans import incremental, warehouse
+from hearth.plans import incremental, releases, warehouse
 from hearth.plans.build import Build, Inputs, build_from_dir
 from hearth.schemas import RECORD_COLUMNS, TABLE_ORDER, VIEW_NAME
 from hearth.session import shared_dir
@@ -256,6 +256,13 @@ def compute_affordability_metrics(spark: SparkSession, data_dir: str, out_dir: s
     return _store(b.metrics, "affordability_metrics", out_dir)
 
 
+def trace_scores_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records and figures that each scored ZIP rests on."""
+    b = _checked(build_from_dir(spark, data_dir), *warehouse.SOURCE_TABLES)
+    i = b.inputs
+    return lineage.trace_scores(i.home_values, i.fair_market_rents, i.income_responses, b.joined, b.options)
+
+
 def score_with_options(
     spark: SparkSession,
     data_dir: str,
@@ -646,13 +653,12 @@ def stream_zip_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_ranking_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the ranking log as a stream, with CSV copies and a report of invalid requests."""
     out = output_dir(spark, out_dir, "ranking-answers")
     view = build_from_dir(spark, data_dir).view
-    q = streams.run_to_table(
-        streams.ranking_answers(_stream(spark, data_dir, "ranking_requests"), view), f"{out}/table", f"{out}/_checkpoint"
-    )
+    q = streams.run_ranking_answers(_stream(spark, data_dir, "ranking_requests"), view, out, f"{out}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return streams.finished(spark, out, "answers")
 
 
 def lookup_demand_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -693,6 +699,18 @@ def restart_rebuild_after_stop(spark: SparkSession, data_dir: str, out_dir: str
     return warehouse.rebuild(build_from_dir(spark, data_dir), store)
 
 
+def warehouse_release_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish last year's and the current release in one warehouse; return what changed between them."""
+    store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "releases"))
+    current = build_from_dir(spark, data_dir)
+    runs = []
+    for b in (releases.build_a_year_before(current.inputs, raw.read_table(spark, data_dir, "rent_history")), current):
+        warehouse.rebuild(b, store, export_csv=False)
+        runs.append(store.current_run())
+    older, newer = (store.tables(run_id) for run_id in runs)
+    return releases.release_changes(older, newer)
+
+
 def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the five source-derived tables (checked and written) without scoring."""
     store = warehouse.WarehouseStore(spark, output_dir(spark, out_dir, "warehouse"))

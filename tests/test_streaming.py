@@ -3,6 +3,9 @@
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from hearth import jobs
 from hearth.plans.build import build_from_dir
 from hearth.streaming import requests as streams
@@ -34,6 +37,27 @@ def test_ranking_stream_equals_batch(spark, sf001):
     assert _sorted(jobs.stream_ranking_answers(spark, sf001)) == _sorted(jobs.answer_ranking_requests(spark, sf001))
 
 
+def test_ranking_stream_stopped_between_its_outputs(spark, scratch, sf001, monkeypatch):
+    out = os.path.join(scratch, f"ranking-{uuid.uuid4().hex[:8]}")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the CSV copies")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "write_ranking_csvs", stop)
+        with pytest.raises(StreamingQueryException):
+            jobs.stream_ranking_answers(spark, sf001, out)
+    assert streams.finished(spark, out, "answers").count() == 0
+    answers = _sorted(jobs.stream_ranking_answers(spark, sf001, out))
+    assert answers == _sorted(jobs.stream_ranking_answers(spark, sf001, out)) == _sorted(jobs.answer_ranking_requests(spark, sf001))
+    assert _sorted(streams.finished(spark, out, "invalid")) == _sorted(jobs.invalid_ranking_requests(spark, sf001))
+    log = spark.read.parquet(f"{sf001}/ranking_requests.parquet")
+    wanted = {r.request_id for r in log.where("write_csv").collect()} & {a[0] for a in answers}
+    copies = spark.read.option("header", True).csv(f"{out}/csv")
+    assert wanted and {r.request_id for r in copies.select("request_id").distinct().collect()} == wanted
+    assert copies.count() == sum(a[0] in wanted for a in answers)
+
+
 def test_hourly_demand_counts_every_request(spark, sf001):
     from pyspark.sql import functions as F
 
