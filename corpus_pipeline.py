@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept; its result is written as
-Parquet and read back, so a stage never repeats earlier work and a restart finds it.
+Parquet and read back, so a stage never repeats earlier work.  A run that has a name can be
+started again after a stop, and goes on after its last finished stage.
 """
 
 from __future__ import annotations
@@ -50,14 +51,26 @@ STAGES = [
     ("source_mix", mix_sources),
     ("packing", pack_sequences),
 ]
+#: Which stages of a run are complete, and where their results are.
+FINISHED = "stage string, path string"
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``sf_dir``; returns the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table in ``sf_dir``; returns the packed pieces.
+
+    Stages that an earlier run of the same ``name`` finished are read back instead of done
+    again, so a name stands for one state of the table.  Two runs of one name must not
+    overlap.  Without a name, every run starts anew.
+    """
+    folder = f"{shared_dir(spark)}/corpus-{name or uuid4().hex}"
+    spark.createDataFrame([], FINISHED).write.mode("append").parquet(f"{folder}/finished")
+    finished = {r.stage: r.path for r in spark.read.schema(FINISHED).parquet(f"{folder}/finished").collect()}
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{shared_dir(spark)}/corpus-{uuid4().hex}"
-    for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for stage, function in STAGES:
+        if stage not in finished:
+            finished[stage] = f"{folder}/{stage}-{uuid4().hex}"
+            function(spark, docs, sf_dir).write.parquet(finished[stage])
+            record = spark.createDataFrame([(stage, finished[stage])], FINISHED)
+            record.write.mode("append").parquet(f"{folder}/finished")
+        docs = spark.read.parquet(finished[stage])
     return docs
