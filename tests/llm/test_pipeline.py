@@ -1,3 +1,7 @@
+from uuid import uuid4
+
+import pytest
+
 import corpus_pipeline
 from tests.llm.helpers import documents, with_clashes
 
@@ -25,3 +29,25 @@ def test_documents_without_any_known_language_stay(spark):
 def test_whole_run(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.count() > 0 and packed.agg({"length": "max"}).first()[0] <= 4096
+
+
+def test_a_named_run_goes_on_after_its_last_finished_stage(spark, sf001, monkeypatch):
+    name, done = f"test-{uuid4().hex}", []
+
+    def stage(label, stops=False):
+        def keep_even(spark, docs, folder):
+            if stops:
+                raise RuntimeError("stopped")
+            done.append(label)
+            return docs.filter("doc_id % 2 = 0")
+
+        return label, keep_even
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second", stops=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, sf001, name)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    resumed = corpus_pipeline.run(spark, sf001, name)
+    assert done == ["first", "second"]
+    assert resumed.count() == corpus_pipeline.run(spark, sf001).count() > 0
+    assert done == ["first", "second"] * 2
