@@ -17,7 +17,8 @@ from hearth.functions.numbers import parse_number
 from hearth.functions.text import clean_text, clean_zip, normalize_county, normalize_state
 from hearth.operators.cleaning import county_crosswalk
 from hearth.operators.model import Tables, check_key, county_side
-from hearth.operators.scoring import index_over_areas, tiered_within
+from hearth.operators.ranking import cut_points
+from hearth.operators.scoring import index_over_areas, tier_from, tier_starts
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
 from hearth.session import materialize, shuffle_partitions
 from hearth.sources.tables import (
@@ -31,6 +32,8 @@ from hearth.sources.tables import (
 
 #: Repeated keys that are sent to all executors; more of them are shuffled.
 MOST_BROADCAST_KEYS = 500_000
+#: Ranges of values whose rows are counted before any are looked at closely.
+RANGES = 256
 
 
 def explode_months(wide: DataFrame, ids: Sequence[str], months: dict[str, Column]) -> DataFrame:
@@ -55,40 +58,34 @@ def melt_periods(wide: DataFrame, ids: Sequence[str], periods: Sequence[str], va
     return explode_months(wide, ids, {"period": F.array(*map(F.lit, periods)), value: month_values(periods)})
 
 
+def small_side(rows: DataFrame) -> DataFrame:
+    """``rows``, stored, and marked to be sent to all executors unless there are too many."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_KEYS else rows
+
+
 def split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose ``key`` no other row has, and those that share theirs.
 
     Only the keys are counted.  What must be compared or made distinct month by month is then
     the few rows of the second part, not the whole table times its months.
     """
-    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
-    if repeated.count() <= MOST_BROADCAST_KEYS:
-        repeated = F.broadcast(repeated)
+    repeated = small_side(rows.groupBy(key).count().where("count > 1").select(key))
     return rows.join(repeated, key, "left_anti"), rows.join(repeated, key, "left_semi")
 
 
-def monthly_zip_info(
-    home_values: DataFrame,
-    rents_clean: DataFrame,
-    options: ScoringOptions = DEFAULT_OPTIONS,
-    periods: Sequence[str] | None = None,
-    before: Sequence[str] = (),
-    counties: DataFrame | None = None,
-    by_month: Sequence[str] = (),
+def wide_zip_info(
+    home_values: DataFrame, rents_clean: DataFrame, periods: Sequence[str], options: ScoringOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """The ZIP table as it would be built at each period: ``period``, ``zip``, ``fips`` and ``median_home_value``.
+    """Each ZIP with its county code and its home values at all ``periods``: ``zip``, ``fips`` and the array ``values``.
 
-    Fails if the ZIP table of some period would repeat a ZIP.  With ``before``, a month column per
-    period, ``value_before`` is the value there.  ``counties`` has a row per ``fips`` and arrays with an entry
-    per period, which are handed out by period; ZIPs of other counties are left out.
+    Fails if the ZIP table of some period would repeat a ZIP.
     """
     hv = normalize_headers(home_values)
     require_columns(hv, HOME_VALUE_COLUMNS, "home values")
-    periods = list(periods) if periods is not None else period_columns(hv)
     if not periods:
         raise ValueError("home values have no period column of the form mYYYY_MM_DD")
-    used = list(dict.fromkeys([*periods, *before]))
-    require_columns(hv, used, "home values")
+    require_columns(hv, periods, "home values")
     r = options.repairs
     rows = hv.select(
         clean_zip("regionname", pad_zip=r.pad_zip, null_text=r.null_text).alias("zip"),
@@ -96,25 +93,68 @@ def monthly_zip_info(
         normalize_state("state", r.null_text).alias("state"),
         clean_text("metro", r.null_text).alias("metro"),
         normalize_county("countyname", r.null_text).alias("county"),
-        *[F.col(f"`{p}`").alias(p) for p in used],
+        month_values(periods).alias("texts"),
     )
-    single, several = split_by_repeats(rows.join(county_crosswalk(rents_clean), ["state", "county"], "left"), "zip")
-    value = lambda c: parse_number(c, r.positive_only)
-    every = melt_periods(several, ["zip", "city", "metro", "fips"], used).withColumn("_text", value("_text")).distinct()
-    check_key(every, "zip_info", ["period", "zip"])
+    rows = rows.join(small_side(county_crosswalk(rents_clean)), ["state", "county"], "left").drop("state", "county")
+    single, several = split_by_repeats(rows, "zip")
+    several = materialize(several)
+    ids = ["zip", "city", "metro", "fips"]
+    every = explode_months(several, ids, {"period": F.array(*map(F.lit, periods)), "_text": F.col("texts")})
+    check_key(every.withColumn("_text", parse_number("_text", r.positive_only)).distinct(), "zip_info", ["period", "zip"])
     # Checked, so rows of one ZIP differ in no month and any one of them will do.
-    ids, months = ["zip", "fips"], {"period": F.array(*map(F.lit, periods)), "median_home_value": month_values(periods)}
-    if before:
-        months["value_before"] = month_values(before)
-    rows = single.drop("city", "metro", "state", "county").unionByName(
-        several.drop("city", "metro", "state", "county").dropDuplicates(["zip"])
-    )
-    if counties is not None:
-        rows = rows.join(counties, "fips")
-        ids += [c for c in counties.columns if c not in ("fips", *by_month)]
-        months |= {c: F.col(c) for c in by_month}
-    long = explode_months(rows, ids, months)
-    return long.withColumns({c: value(c) for c in ("median_home_value", "value_before") if c in months})
+    rows = single.unionByName(several.dropDuplicates(["zip"])).select("zip", "fips", "texts")
+    # A table stored in few large splits is then worked on by all tasks.
+    spread = rows.repartition("fips", "zip")
+    return spread.select("zip", "fips", F.transform("texts", lambda text: parse_number(text, r.positive_only)).alias("values"))
+
+
+def monthly_zip_info(
+    home_values: DataFrame,
+    rents_clean: DataFrame,
+    options: ScoringOptions = DEFAULT_OPTIONS,
+    periods: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ZIP table as it would be built at each period: ``period``, ``zip``, ``fips`` and ``median_home_value``.
+
+    Fails if the ZIP table of some period would repeat a ZIP.
+    """
+    periods = list(periods) if periods is not None else period_columns(normalize_headers(home_values))
+    wide = wide_zip_info(home_values, rents_clean, periods, options)
+    return each_month(wide, periods, "values", "median_home_value")
+
+
+def each_month(wide: DataFrame, periods: Sequence[str], values: str, name: str) -> DataFrame:
+    """A row per ZIP and period, with its entry of the array ``values`` as ``name``."""
+    entries = F.arrays_zip(F.array(*map(F.lit, periods)).alias("period"), F.col(values).alias("value"))
+    # No ZIP lacks its array; the outer form spares Spark from computing it once more to check that.
+    return wide.select("zip", "fips", F.explode_outer(entries).alias("_m")).select("_m.period", "zip", "fips", F.col("_m.value").alias(name))
+
+
+def zip_indexes(
+    home_values: DataFrame, rents_clean: DataFrame, t: Tables, periods: Sequence[str], options: ScoringOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Each ZIP with the array ``indexes``, its index at each of the ``periods`` with today's rents and incomes."""
+    area = F.struct(F.col("fmr_2br").alias("rent"), F.col("median_household_income").alias("income"))
+    counties = small_side(county_side(t).groupBy("fips").agg(F.collect_list(area).alias("areas")))
+    zips = wide_zip_info(home_values, rents_clean, periods, options).join(counties, "fips")
+    index = lambda value: index_over_areas(value, F.col("areas"), options)
+    return materialize(zips.select("zip", "fips", F.transform("values", index).alias("indexes")))
+
+
+def monthly_tier_starts(indexes: DataFrame, periods: Sequence[str], options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Per period, the index at which each nationwide tier of that month begins."""
+    months = each_month(indexes, periods, "indexes", "affordability_index")
+    # The cut points only steer how evenly indexes are spread over ranges; some months are enough.
+    some = F.array(*[F.col("indexes")[i] for i in range(0, len(periods), max(len(periods) // 8, 1))])
+    cuts = cut_points(indexes.select(F.explode(some).alias("_index")), "_index", RANGES)
+    return small_side(tier_starts(months, "period", cuts, options))
+
+
+def zip_month_scores(indexes: DataFrame, periods: Sequence[str], options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """``period``, ``zip``, ``fips``, ``affordability_index`` and ``affordability_tier`` of every ZIP with an index then."""
+    scored = each_month(indexes, periods, "indexes", "affordability_index").where(F.col("affordability_index").isNotNull())
+    tier = tier_from(F.col("affordability_index"), F.col("starts"))
+    return scored.join(monthly_tier_starts(indexes, periods, options), "period").withColumn("affordability_tier", tier).drop("starts")
 
 
 def affordability_index_history(
@@ -126,17 +166,7 @@ def affordability_index_history(
 ) -> DataFrame:
     """Each ZIP scored at each period with that period's nationwide tiers."""
     periods = list(periods) if periods is not None else period_columns(normalize_headers(home_values))
-    area = F.struct(F.col("fmr_2br").alias("rent"), F.col("median_household_income").alias("income"))
-    counties = county_side(t).groupBy("fips").agg(F.collect_list(area).alias("areas"))
-    zips = monthly_zip_info(home_values, rents_clean, options, periods, counties=counties)
-    index = index_over_areas(F.col("median_home_value"), F.col("areas"), options)
-    return tiered_months(zips.withColumn("affordability_index", index), options)
-
-
-def tiered_months(indexes: DataFrame, options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Each month's indexes with the nationwide tiers of that month; ZIPs without an index are left out."""
-    scored = indexes.where(F.col("affordability_index").isNotNull()).select("period", "zip", "affordability_index")
-    return tiered_within(scored, "period", options)
+    return zip_month_scores(zip_indexes(home_values, rents_clean, t, periods, options), periods, options).drop("fips")
 
 
 def tier_changes_year_over_year(
@@ -233,19 +263,28 @@ def county_affordability_trend(history_scores: DataFrame, t: Tables) -> DataFram
     """Per county and month: scored ZIPs, mean ZIP index and the shares of ZIPs in the
     least (tier 1) and most (tiers 4-5) affordable tiers, from the per-month scores.
 
-    Everything is a partially pre-aggregated count, sum or average per (county, month).
+    Scores without ``fips`` get it from the ZIP table.  They are counted, summed and averaged per
+    (county, month), partially within each task, before the few results meet the county names.
     """
-    zips = t.zip_info.where(F.col("fips").isNotNull()).select("zip", "fips").distinct()
+    if "fips" not in history_scores.columns:
+        zips = t.zip_info.where(F.col("fips").isNotNull()).select("zip", "fips").distinct()
+        history_scores = history_scores.join(zips, "zip", "inner")
     counties = t.county_info.join(t.state_info, "state_fips", "inner").select("fips", "county_name", "state_name")
-    per = history_scores.join(zips, "zip", "inner").join(counties, "fips", "inner")
     tier = F.col("affordability_tier")
+    per = history_scores.groupBy("fips", "period").agg(
+        F.count(F.lit(1)).alias("_zips"),
+        F.avg("affordability_index").alias("_index"),
+        F.sum(F.when(tier == 1, 1).otherwise(0)).alias("_least"),
+        F.sum(F.when(tier >= 4, 1).otherwise(0)).alias("_most"),
+    )
     return (
-        per.groupBy("fips", "county_name", "state_name", "period")
+        per.join(counties, "fips", "inner")
+        .groupBy("fips", "county_name", "state_name", "period")
         .agg(
-            F.count(F.lit(1)).alias("scored_zips"),
-            F.avg("affordability_index").alias("_mean"),
-            F.sum(F.when(tier == 1, 1).otherwise(0)).alias("_t1"),
-            F.sum(F.when(tier >= 4, 1).otherwise(0)).alias("_t45"),
+            F.sum("_zips").alias("scored_zips"),
+            F.min("_index").alias("_mean"),
+            F.sum("_least").alias("_t1"),
+            F.sum("_most").alias("_t45"),
         )
         .select(
             "fips",

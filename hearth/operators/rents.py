@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from hearth.functions.numbers import UNMATCHED_FIPS
 from hearth.operators.cleaning import rent_rows
-from hearth.operators.history import monthly_zip_info, tiered_months
+from hearth.operators.history import monthly_tier_starts, wide_zip_info
 from hearth.operators.model import Tables
-from hearth.operators.scoring import index_over_areas
+from hearth.operators.scoring import index_over_areas, tier_from
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
+from hearth.session import materialize
 from hearth.sources.tables import normalize_headers, period_a_year_before, period_columns
 
 RENT_VALUES = ["hud_area_name", "fmr_1br", "fmr_2br", "fmr_3br"]
@@ -103,15 +104,23 @@ def state_rent_burden_trend(rents: DataFrame, periods: Sequence[str], t: Tables)
     )
 
 
-def _county_months(rents: DataFrame, t: Tables, months: dict[str, Sequence[str]]) -> DataFrame:
-    """A row per county with, for each name in ``months``, an array of the ``areas`` (rent and income)
-    at each of its months."""
-    every = sorted({p for periods in months.values() for p in periods})
-    by_county = rents_in_force(rents, every).join(county_incomes(t), "fips")
-    areas = F.transform("rents", lambda r: F.struct(r.alias("rent"), F.col("median_household_income").alias("income")))
-    history = by_county.groupBy("fips").agg(F.map_from_entries(F.collect_list(F.struct("period", areas.alias("areas")))).alias("_at"))
-    at = lambda periods: F.transform(F.array(*map(F.lit, periods)), lambda p: F.col("_at")[p])
-    return history.select("fips", *[at(periods).alias(name) for name, periods in months.items()])
+def _dated_zips(
+    home_values: DataFrame, rents_clean: DataFrame, rents: DataFrame, t: Tables, periods: Sequence[str], options: ScoringOptions
+) -> DataFrame:
+    """Each ZIP with its home ``values`` at all ``periods`` and its county's rents over time.
+
+    ``files`` holds the ``areas`` (rent and income) of each of the county's rent files, oldest first, and
+    ``held`` the place of the file in force at the end of each period, -1 before the first.
+    """
+    areas = F.collect_set(F.struct("hud_area_name", F.col("fmr_2br").alias("rent")))
+    by_file = rents.groupBy("fips", "effective_from").agg(areas.alias("areas")).join(county_incomes(t), "fips")
+    scored = F.transform("areas", lambda a: F.struct(a.rent.alias("rent"), F.col("median_household_income").alias("income")))
+    files = F.array_sort(F.collect_list(F.struct("effective_from", scored.alias("areas"))))
+    started = lambda day: F.size(F.filter("_files", lambda f: f.effective_from <= day)) - 1
+    counties = by_file.groupBy("fips").agg(files.alias("_files")).select(
+        "fips", F.col("_files.areas").alias("files"), F.transform(F.array(*map(period_end, periods)), started).alias("held")
+    )
+    return wide_zip_info(home_values, rents_clean, periods, options).join(materialize(counties), "fips")
 
 
 def affordability_change_drivers(
@@ -120,27 +129,50 @@ def affordability_change_drivers(
     """For every ZIP and month, the index then and a year earlier, and what it would be if only
     home values or only rents had moved in between.
 
-    Counties' rents are matched while each ZIP is one row with all its months; the four
-    indexes of a month are then computed in place.
+    Months are paired while each ZIP is one row with all its values and rents.
     """
     known = period_columns(normalize_headers(home_values))
-    periods = [p for p in known if period_a_year_before(p) in known]
-    before = [period_a_year_before(p) for p in periods]
-    counties = _county_months(rents, t, {"areas": periods, "areas_before": before})
-    if not periods:
+    place = {p: i for i, p in enumerate(known)}
+    pairs = [(p, place[p], place[period_a_year_before(p)]) for p in known if period_a_year_before(p) in place]
+    if not pairs:
         raise ValueError("home values have no two month columns a year apart")
-    zips = monthly_zip_info(home_values, rents_clean, options, periods, before, counties, ["areas", "areas_before"])
-    index = lambda value, areas: index_over_areas(F.col(value), F.col(areas), options)
-    return zips.select(
-        "period",
+    zips = _dated_zips(home_values, rents_clean, rents, t, known, options)
+    months = F.array(*[F.struct(F.lit(p).alias("period"), F.lit(now).alias("now"), F.lit(ago).alias("ago")) for p, now, ago in pairs])
+    rows = zips.select("zip", "values", "files", "held", F.explode(months).alias("_m"))
+    index = lambda value, rent: index_over_areas(F.get("values", f"_m.{value}"), F.get("files", F.get("held", f"_m.{rent}")), options)
+    return rows.select(
+        "_m.period",
         "zip",
-        index("median_home_value", "areas").alias("affordability_index"),
-        index("value_before", "areas_before").alias("year_ago_index"),
-        index("median_home_value", "areas_before").alias("values_only_index"),
-        index("value_before", "areas").alias("rents_only_index"),
+        index("now", "now").alias("affordability_index"),
+        index("ago", "ago").alias("year_ago_index"),
+        index("now", "ago").alias("values_only_index"),
+        index("ago", "now").alias("rents_only_index"),
     ).where(F.col("affordability_index").isNotNull() & F.col("year_ago_index").isNotNull())
 
 
+def tier_spells(tiers: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """The longest runs of successive calendar months in which a ZIP has one tier.
+
+    ``tiers`` has a row per ZIP and an array with the tier at each of the ascending ``periods``.
+    """
+    month = [int(p[1:5]) * 12 + int(p[6:8]) for p in periods]
+    follows = F.array(*[F.lit(i > 0 and month[i] == month[i - 1] + 1) for i in range(len(month))])
+    places = F.array(*[F.lit(i) for i in range(len(month))])
+    at = lambda i: F.get("tiers", i)
+    goes_on = lambda i: F.get(follows, i) & (at(i) == at(i - 1))
+    first = F.filter(places, lambda i: at(i).isNotNull() & ~F.coalesce(goes_on(i), F.lit(False)))
+    last = F.filter(places, lambda i: at(i).isNotNull() & ~F.coalesce(goes_on(i + 1), F.lit(False)))
+    spells = tiers.select("zip", "tiers", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("_s"))
+    name = lambda i: F.get(F.array(*map(F.lit, periods)), i)
+    return spells.select(
+        "zip",
+        name(F.col("_s.first")).alias("first_period"),
+        name(F.col("_s.last")).alias("last_period"),
+        (F.col("_s.last") - F.col("_s.first") + 1).alias("months"),
+        at(F.col("_s.first")).alias("affordability_tier"),
+    )
+
+
 def affordability_tier_spells(
     home_values: DataFrame, rents_clean: DataFrame, rents: DataFrame, t: Tables, options: ScoringOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -149,14 +181,13 @@ def affordability_tier_spells(
 
     A month without a tier, or without a column, ends a spell.
     """
-    periods = period_columns(normalize_headers(home_values))
-    counties = _county_months(rents, t, {"areas": periods})
-    zips = monthly_zip_info(home_values, rents_clean, options, periods, counties=counties, by_month=["areas"])
-    index = index_over_areas(F.col("median_home_value"), F.col("areas"), options)
-    tiers = tiered_months(zips.withColumn("affordability_index", index), options)
-    month = F.substring("period", 2, 4).cast("int") * 12 + F.substring("period", 7, 2).cast("int")
-    run = month - F.row_number().over(Window.partitionBy("zip", "affordability_tier").orderBy("period"))
-    spells = tiers.select("zip", "period", "affordability_tier", run.alias("_run")).groupBy("zip", "affordability_tier", "_run")
-    return spells.agg(
-        F.min("period").alias("first_period"), F.max("period").alias("last_period"), F.count("*").cast("int").alias("months")
-    ).select("zip", "first_period", "last_period", "months", "affordability_tier")
+    periods = sorted(period_columns(normalize_headers(home_values)))
+    zips = _dated_zips(home_values, rents_clean, rents, t, periods, options)
+    index = lambda value, held: index_over_areas(value, F.get("files", held), options)
+    indexes = materialize(zips.select("zip", "fips", F.zip_with("values", "held", index).alias("indexes")))
+    starts = monthly_tier_starts(indexes, periods, options)
+    # One row that says for every month where its tiers begin.
+    by_period = starts.agg(F.map_from_entries(F.collect_list(F.struct("period", "starts"))).alias("_by_period"))
+    all_starts = by_period.select(F.array(*[F.col("_by_period")[p] for p in periods]).alias("starts"))
+    tiers = F.zip_with("indexes", "starts", tier_from).alias("tiers")
+    return tier_spells(indexes.crossJoin(F.broadcast(materialize(all_starts))).select("zip", tiers), periods)
