@@ -1,11 +1,45 @@
 """Scores of all months: what is computed once, and what is never shuffled by month; all rows are made up."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import nan_to_null
+from hearth.operators import history, scoring
+from hearth.operators.ranking import value_percentiles
+from hearth.plans.build import Build, Inputs
+from tests.fixtures import example_inputs
 
 
 def test_an_index_computes_each_ratio_once(spark):
     assert str(nan_to_null(F.col("ratio"))).count("ratio") == 1
     row = spark.range(1).select(*[nan_to_null(F.lit(x).cast("double")).alias(n) for n, x in (("a", float("nan")), ("b", None), ("c", -2.5))])
     assert tuple(row.first()) == (None, None, -2.5)
+
+
+@pytest.fixture(scope="module")
+def build(spark):
+    i = example_inputs(spark)
+    # Without the row that gives a ZIP a second value in the older month.
+    return Build(Inputs(i.home_values.where("RegionID <> '15'"), i.fair_market_rents, i.income_responses))
+
+
+def test_months_are_tiered_without_shuffling_them(build):
+    scores = history.affordability_index_history(build.inputs.home_values, build.rent_rows, build.tables)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    latest = scores.where("period = 'm2024_02_29'").select("zip", "affordability_index", "affordability_tier")
+    assert sorted(latest.collect()) == sorted(build.metrics.select(*latest.columns).collect())
+
+
+@pytest.mark.parametrize("cuts", [[], [3.0, 9.0, 9.5, 20.0], [float(i) for i in range(60)]])
+def test_tiers_begin_where_the_exact_ranks_say(spark, cuts):
+    chance = random.Random(4)
+    value = lambda: chance.choice([7.0, float(chance.randrange(60)), float("inf"), float("-inf"), None])
+    rows = spark.createDataFrame([(g, value()) for g in "abc" for _ in range(chance.randrange(1, 400))], "g string, affordability_index double")
+    ranked = value_percentiles(rows, "affordability_index", "p", ["g"])
+    expected = ranked.withColumn("tier", scoring.tier_of(F.col("p"), (0.1, 0.4, 0.6, 0.9))).drop("p")
+    tier = scoring.tier_from(F.col("affordability_index"), F.col("starts"))
+    found = rows.where("affordability_index is not null").distinct().join(scoring.tier_starts(rows, "g", cuts), "g")
+    assert sorted(found.select("g", "affordability_index", tier).collect()) == sorted(expected.collect())
