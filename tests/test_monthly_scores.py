@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.functions.numbers import nan_to_null
-from hearth.operators import history, scoring
+from hearth.operators import history, rents, scoring
 from hearth.operators.ranking import value_percentiles
 from hearth.plans.build import Build, Inputs
 from tests.fixtures import example_inputs
@@ -43,3 +43,15 @@ def test_tiers_begin_where_the_exact_ranks_say(spark, cuts):
     tier = scoring.tier_from(F.col("affordability_index"), F.col("starts"))
     found = rows.where("affordability_index is not null").distinct().join(scoring.tier_starts(rows, "g", cuts), "g")
     assert sorted(found.select("g", "affordability_index", tier).collect()) == sorted(expected.collect())
+
+
+def test_spells_end_with_the_tier_and_at_missing_months(spark):
+    periods = ["m2000_11_30", "m2000_12_31", "m2001_01_31", "m2001_03_31", "m2001_04_30"]
+    tiers = spark.createDataFrame([("1", [2, 2, 2, 2, 3]), ("2", [None, 5, None, 5, 5]), ("3", [None] * 5)], "zip string, tiers array<int>")
+    assert sorted(map(tuple, rents.tier_spells(tiers, periods).collect())) == [
+        ("1", "m2000_11_30", "m2001_01_31", 3, 2),
+        ("1", "m2001_03_31", "m2001_03_31", 1, 2),
+        ("1", "m2001_04_30", "m2001_04_30", 1, 3),
+        ("2", "m2000_12_31", "m2000_12_31", 1, 5),
+        ("2", "m2001_03_31", "m2001_04_30", 2, 5),
+    ]
