@@ -55,3 +55,13 @@ def test_spells_end_with_the_tier_and_at_missing_months(spark):
         ("2", "m2000_12_31", "m2000_12_31", 1, 5),
         ("2", "m2001_03_31", "m2001_04_30", 2, 5),
     ]
+
+
+def test_county_trend_takes_the_county_from_the_scores(build):
+    periods = ["m2024_01_31", "m2024_02_29"]
+    indexes = history.zip_indexes(build.inputs.home_values, build.rent_rows, build.tables, periods)
+    scores = history.zip_month_scores(indexes, periods)
+    trend = history.county_affordability_trend(scores, build.tables)
+    assert sorted(trend.collect()) == sorted(history.county_affordability_trend(scores.drop("fips"), build.tables).collect())
+    # The home values are not read again.
+    assert "RegionName" not in trend._jdf.queryExecution().optimizedPlan().toString()
