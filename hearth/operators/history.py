@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.functions.monthly import monthly_indexes, parse_numbers
 from hearth.functions.numbers import parse_number
 from hearth.functions.text import clean_text, clean_zip, normalize_county, normalize_state
 from hearth.operators.cleaning import county_crosswalk
 from hearth.operators.model import Tables, check_key, county_side
 from hearth.operators.ranking import cut_points
-from hearth.operators.scoring import index_over_areas, tier_from, tier_starts
+from hearth.operators.scoring import tier_from, tier_starts
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
 from hearth.session import materialize, shuffle_partitions
 from hearth.sources.tables import (
@@ -95,17 +96,18 @@ def wide_zip_info(
         normalize_county("countyname", r.null_text).alias("county"),
         month_values(periods).alias("texts"),
     )
-    rows = rows.join(small_side(county_crosswalk(rents_clean)), ["state", "county"], "left").drop("state", "county")
+    # A table stored in few large splits is then worked on by all tasks.
+    rows = rows.repartition("zip")
+    rows = rows.join(small_side(county_crosswalk(rents_clean)), ["state", "county"], "left")
+    ids = ["zip", "city", "metro", "fips"]
+    # Stored, because reading hundreds of text columns again costs more than all that follows.
+    rows = materialize(rows.select(*ids, parse_numbers(F.col("texts"), r.positive_only).alias("values")))
     single, several = split_by_repeats(rows, "zip")
     several = materialize(several)
-    ids = ["zip", "city", "metro", "fips"]
-    every = explode_months(several, ids, {"period": F.array(*map(F.lit, periods)), "_text": F.col("texts")})
-    check_key(every.withColumn("_text", parse_number("_text", r.positive_only)).distinct(), "zip_info", ["period", "zip"])
+    every = explode_months(several, ids, {"period": F.array(*map(F.lit, periods)), "value": F.col("values")})
+    check_key(every.distinct(), "zip_info", ["period", "zip"])
     # Checked, so rows of one ZIP differ in no month and any one of them will do.
-    rows = single.unionByName(several.dropDuplicates(["zip"])).select("zip", "fips", "texts")
-    # A table stored in few large splits is then worked on by all tasks.
-    spread = rows.repartition("fips", "zip")
-    return spread.select("zip", "fips", F.transform("texts", lambda text: parse_number(text, r.positive_only)).alias("values"))
+    return single.unionByName(several.dropDuplicates(["zip"])).select("zip", "fips", "values")
 
 
 def monthly_zip_info(
@@ -137,8 +139,8 @@ def zip_indexes(
     area = F.struct(F.col("fmr_2br").alias("rent"), F.col("median_household_income").alias("income"))
     counties = small_side(county_side(t).groupBy("fips").agg(F.collect_list(area).alias("areas")))
     zips = wide_zip_info(home_values, rents_clean, periods, options).join(counties, "fips")
-    index = lambda value: index_over_areas(value, F.col("areas"), options)
-    return materialize(zips.select("zip", "fips", F.transform("values", index).alias("indexes")))
+    indexes = monthly_indexes(F.col("values"), F.array("areas"), F.array(F.lit(0)), options)
+    return materialize(zips.select("zip", "fips", indexes.alias("indexes")))
 
 
 def monthly_tier_starts(indexes: DataFrame, periods: Sequence[str], options: ScoringOptions = DEFAULT_OPTIONS) -> DataFrame:
