@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.functions.monthly import monthly_indexes
 from hearth.functions.numbers import UNMATCHED_FIPS
 from hearth.operators.cleaning import rent_rows
 from hearth.operators.history import monthly_tier_starts, wide_zip_info
 from hearth.operators.model import Tables
-from hearth.operators.scoring import index_over_areas, tier_from
+from hearth.operators.scoring import tier_from
 from hearth.options import DEFAULT_OPTIONS, ScoringOptions
 from hearth.session import materialize
 from hearth.sources.tables import normalize_headers, period_a_year_before, period_columns
@@ -137,17 +138,19 @@ def affordability_change_drivers(
     if not pairs:
         raise ValueError("home values have no two month columns a year apart")
     zips = _dated_zips(home_values, rents_clean, rents, t, known, options)
-    months = F.array(*[F.struct(F.lit(p).alias("period"), F.lit(now).alias("now"), F.lit(ago).alias("ago")) for p, now, ago in pairs])
-    rows = zips.select("zip", "values", "files", "held", F.explode(months).alias("_m"))
-    index = lambda value, rent: index_over_areas(F.get("values", f"_m.{value}"), F.get("files", F.get("held", f"_m.{rent}")), options)
-    return rows.select(
-        "_m.period",
-        "zip",
-        index("now", "now").alias("affordability_index"),
-        index("ago", "ago").alias("year_ago_index"),
-        index("now", "ago").alias("values_only_index"),
-        index("ago", "now").alias("rents_only_index"),
-    ).where(F.col("affordability_index").isNotNull() & F.col("year_ago_index").isNotNull())
+    periods, now, ago = zip(*pairs)
+    index = lambda value_at, rent_at: monthly_indexes(F.col("values"), F.col("files"), F.col("held"), options, value_at, rent_at)
+    months = {
+        "period": F.array(*map(F.lit, periods)),
+        "affordability_index": index(now, now),
+        "year_ago_index": index(ago, ago),
+        "values_only_index": index(now, ago),
+        "rents_only_index": index(ago, now),
+    }
+    rows = zips.select("zip", *[values.alias(name) for name, values in months.items()])
+    # No ZIP lacks its arrays; the outer form spares Spark from computing them once more to check that.
+    rows = rows.select("zip", F.explode_outer(F.arrays_zip(*months)).alias("_m")).select("_m.period", "zip", *[f"_m.{name}" for name in list(months)[1:]])
+    return rows.where(F.col("affordability_index").isNotNull() & F.col("year_ago_index").isNotNull())
 
 
 def tier_spells(tiers: DataFrame, periods: Sequence[str]) -> DataFrame:
@@ -183,8 +186,8 @@ def affordability_tier_spells(
     """
     periods = sorted(period_columns(normalize_headers(home_values)))
     zips = _dated_zips(home_values, rents_clean, rents, t, periods, options)
-    index = lambda value, held: index_over_areas(value, F.get("files", held), options)
-    indexes = materialize(zips.select("zip", "fips", F.zip_with("values", "held", index).alias("indexes")))
+    index = monthly_indexes(F.col("values"), F.col("files"), F.col("held"), options)
+    indexes = materialize(zips.select("zip", "fips", index.alias("indexes")))
     starts = monthly_tier_starts(indexes, periods, options)
     # One row that says for every month where its tiers begin.
     by_period = starts.agg(F.map_from_entries(F.collect_list(F.struct("period", "starts"))).alias("_by_period"))
