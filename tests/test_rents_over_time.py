@@ -117,6 +117,36 @@ def test_medians_of_one_value_held_by_a_third_and_of_even_groups(spark):
     assert found == {k: statistics.median(r[3] for r in g) for k, g in groups.items()}
 
 
+def test_medians_are_the_same_for_small_large_and_repeated_metro_areas(spark, monkeypatch):
+    import statistics
+
+    chance = random.Random(5)
+    months = ["m2000_01_31", "m2001_01_31"]
+    text = lambda: chance.choice([None, "x", "0", str(chance.randrange(30))])
+    rows = [(str(i), i, str(i), "zip", "GA", "GA", "c", chance.choice(["a", "b", None]), "k", text(), text()) for i in range(1, 60)]
+    # ZIP 1 again, once unchanged and once with another value.
+    rows += [("60", *rows[0][1:]), ("61", *rows[0][1:9], "77", rows[0][10])]
+    columns = ["regionid", "sizerank", "regionname", "regiontype", "statename", "state", "city", "metro", "countyname", *months]
+    home = spark.createDataFrame(rows, ", ".join(f"{c} {'int' if c == 'sizerank' else 'string'}" for c in columns))
+    expected = {}
+    for i, month in enumerate(months):
+        for zip_, metro, value in {(r[2], r[7], r[9 + i]) for r in rows if r[9 + i] not in (None, "x")}:
+            for area in {"all", "ga", metro} - {None}:
+                expected.setdefault((area, month), []).append((zip_, float(value)))
+    expected = {k: (len({z for z, _ in v}), statistics.median(x for _, x in v)) for k, v in expected.items()}
+    for most in (0, 10_000):
+        monkeypatch.setattr(markets, "MOST_ZIPS", most)
+        found = markets.home_value_market_trends(home).collect()
+        assert {(r.area, r.period): (r.zips, r.median_home_value) for r in found} == expected and len(found) == len(expected)
+
+
+def test_metro_areas_are_shuffled_by_zip_not_by_month(spark):
+    rows = spark.createDataFrame([("a", [1.0, None, None]), ("a", [4.0, 2.0, None])], "metro string, values array<double>")
+    medians = markets.metro_medians(rows, ["p", "q", "r"])
+    assert sorted(map(tuple, medians.collect())) == [("metro", "a", "p", 2.5, 2), ("metro", "a", "q", 2.0, 1)]
+    assert medians._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(metro") >= 1
+
+
 def test_nearest_spelling_equals_comparing_all_names(spark):
     chance = random.Random(8)
     name = lambda: "".join(chance.choice("abcé ñ") for _ in range(chance.randrange(1, 12)))
