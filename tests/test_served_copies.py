@@ -1,6 +1,8 @@
 """Answers from stored tables, answers of any length, and the copies that jobs write."""
 
+import glob
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from hearth import jobs
 from hearth.operators import serving
 from hearth.options import RepairFlags
+from hearth.plans import warehouse
 from hearth.schemas import RECORD_COLUMNS
 
 
@@ -58,3 +61,38 @@ def test_a_csv_for_each_request_that_asks_for_one(spark, sf001, scratch):
 def test_cleaned_income_has_a_csv_copy(spark, sf001, scratch):
     rows = jobs.clean_income(spark, sf001, f"{scratch}/income").count()
     assert spark.read.option("header", True).csv(f"{scratch}/income/*/clean_income.csv").count() == rows > 0
+
+
+def _processes_started() -> int:
+    with open("/proc/stat") as stat:
+        return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
+
+
+def _copies(folder: str) -> list[tuple[str, bytes]]:
+    files = glob.glob(f"{folder}/**/*.csv", recursive=True)
+    return sorted((os.path.relpath(os.path.dirname(f), folder), open(f, "rb").read()) for f in files)
+
+
+def test_many_copies_on_disk_start_no_process_each(spark, scratch):
+    out = f"{scratch}/copies-{uuid.uuid4().hex[:8]}"
+    # Made-up texts with every character that needs care in a CSV or in a folder's name.
+    texts = ["plain", "a,b", 'q"uote', "line\nbreak", " spaces ", "", None, "#x", "é", "back\\slash", "a/b=c%:{}[]^?*'"]
+    text = F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % len(texts) + 1).cast("int"))
+    rank = F.floor(F.col("id") / 300).cast("int").alias("rank")
+    rows = spark.range(900).select((F.col("id") % 300).alias("request_id"), rank, text.alias("city"), (F.col("id") * 1.5e6).alias("value"))
+    asked = F.concat(F.lit(texts[-1]), (F.col("id") % 4).cast("string")).alias("state")
+    answers = spark.range(24).select(asked, (F.col("id") % 2).alias("limit"), F.col("id").alias("rank"), text.alias("city"))
+    wanted = spark.range(300).select(F.col("id").alias("request_id"), F.lit(True).alias("write_csv"))
+    before = _processes_started()
+    warehouse.write_ranking_csvs(rows, wanted, f"file:{out}/requests")
+    assert _processes_started() - before < 300
+    warehouse.write_answer_csvs(answers, f"file:{out}/answers")
+    assert len(_copies(f"{out}/requests")) == 300 and len(_copies(f"{out}/answers")) == 4
+    # Spark's own writer, which a path without a scheme gets, writes the same bytes into the same folders.
+    warehouse.write_ranking_csvs(rows, wanted, f"{out}/requests-by-spark")
+    warehouse.write_answer_csvs(answers, f"{out}/answers-by-spark")
+    for name in ("requests", "answers"):
+        assert _copies(f"{out}/{name}") == _copies(f"{out}/{name}-by-spark")
+    with pytest.raises(FileExistsError):
+        warehouse.write_answer_csvs(answers, f"file:{out}/answers")
+    assert sorted(os.listdir(out)) == ["answers", "answers-by-spark", "requests", "requests-by-spark"]
