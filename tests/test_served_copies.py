@@ -64,6 +64,7 @@ def test_cleaned_income_has_a_csv_copy(spark, sf001, scratch):
 
 
 def _processes_started() -> int:
+    """Processes and threads that the system has started so far."""
     with open("/proc/stat") as stat:
         return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
 
