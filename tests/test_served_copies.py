@@ -12,6 +12,7 @@ from hearth.operators import serving
 from hearth.options import RepairFlags
 from hearth.plans import warehouse
 from hearth.schemas import RECORD_COLUMNS
+from hearth.streaming import requests as streams
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,29 @@ def test_many_copies_on_disk_start_no_process_each(spark, scratch):
     with pytest.raises(FileExistsError):
         warehouse.write_answer_csvs(answers, f"file:{out}/answers")
     assert sorted(os.listdir(out)) == ["answers", "answers-by-spark", "requests", "requests-by-spark"]
+
+
+def test_streamed_copies_are_put_together_from_shared_lines(spark, scratch, long_state, monkeypatch):
+    out = f"{scratch}/shared-lines-{uuid.uuid4().hex[:8]}"
+    # Made-up requests; the last one wants no copy.
+    limits = [1, 10, 50, 51, 120, 1199, 1200, 5000, 10]
+    log = spark.createDataFrame(
+        [(i, None, None, " ohio ", str(n), i < len(limits) - 1) for i, n in enumerate(limits)],
+        "request_id bigint, requested_at timestamp, received_at timestamp, state_text string, limit_text string, write_csv boolean",
+    )
+    log.write.parquet(f"{out}/log")
+    texts, write = [], warehouse._write_disk_csvs
+
+    def counted(lines, *rest):
+        texts.append(lines.count())
+        write(lines, *rest)
+
+    monkeypatch.setattr(warehouse, "_write_disk_csvs", counted)
+    stream = streams.read_log_stream(spark, f"{out}/log", log.schema)
+    streams.run_ranking_answers(stream, long_state, f"file:{out}/answered", f"{out}/progress").awaitTermination()
+    # A text for every 50 ranks of a copy, not for every rank.
+    assert texts == [sum(-(-min(n, 1200) // serving.RANK_BLOCK) for n in limits[:-1])]
+    (batch,) = glob.glob(f"{out}/answered/csv/batch=*/attempt=*")
+    answers = streams.finished(spark, f"{out}/answered", "answers")
+    warehouse.write_ranking_csvs(answers, log, f"{out}/by-spark")
+    assert _copies(batch) == _copies(f"{out}/by-spark") and len(_copies(batch)) == len(limits) - 1
